@@ -4,7 +4,8 @@ Bounded loads keep every column as text (no inference), exactly as the raw files
 hold it: 'NA' stays text and an empty cell is NULL. Streaming loads watch a staging
 folder and parse each new file with a declared schema; a field that fails to parse
 becomes NULL while the rest of the row survives (PERMISSIVE mode). Declared schemas
-bind by position, not by header name.
+bind by position, not by header name. In staged files an unquoted empty field is
+NULL, a quoted empty field ``""`` is the empty string, and ``\\N`` is NULL too.
 """
 
 from __future__ import annotations
@@ -15,6 +16,8 @@ from pyspark.sql.types import StructType
 
 # Second-precision local times as staged files carry them, with an optional offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
+# Explicit NULL text; keeps a quoted empty field distinct from a missing one.
+NULL_MARKER = "\\N"
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -27,15 +30,16 @@ def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _csv_options(reader, schema: StructType, timestamp_format: str):
+def _csv_options(reader, schema: StructType, timestamp_format: str, multi_line: bool = False):
     return (
         reader.schema(schema)
         .option("header", True)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
         .option("timestampFormat", timestamp_format)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
     )
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from featureflow.functions.parsing import lenient_int
 from featureflow.functions.windows import HOUR, tumbling
@@ -24,14 +24,34 @@ from featureflow.sources.csv import read_csv_stream
 from featureflow.sources.tables import read_table
 from featureflow.streaming.runner import BatchLog, append_files, state_partitions
 
-INTERACTION_SCHEMA = StructType.fromDDL(
-    "user_id bigint, video_id bigint, event string, event_time timestamp"
+INTERACTION_SCHEMA = StructType(
+    [
+        StructField("user_id", LongType()),
+        StructField("video_id", LongType()),
+        StructField("event", StringType()),
+        StructField("event_time", TimestampType()),
+    ]
+)
+POST_SCHEMA = StructType(
+    [
+        StructField("video_id", LongType()),
+        StructField("title", StringType()),
+        StructField("post_time", TimestampType()),
+    ]
+)
+COUNT_SCHEMA = StructType(
+    [
+        StructField("window_start", TimestampType()),
+        StructField("window_end", TimestampType()),
+        StructField("user_id", LongType()),
+        StructField("event", StringType()),
+        StructField("count", LongType()),
+    ]
 )
-POST_SCHEMA = StructType.fromDDL("video_id bigint, title string, post_time timestamp")
 COUNT_LATENESS = "30 minutes"
 JOIN_LATENESS = "5 minutes"
 # How long after posting an interaction still counts as engagement with the post.
-ENGAGEMENT_SPAN = F.expr("INTERVAL 1 HOUR")
+ENGAGEMENT_SPAN = "INTERVAL 1 HOUR"
 TOP_VIDEOS = 10
 
 
@@ -140,7 +160,7 @@ def distinct_posts(posts: DataFrame) -> DataFrame:
 
 
 def _in_first_hour(event_time: Column, post_time: Column) -> Column:
-    return (event_time >= post_time) & (event_time <= post_time + ENGAGEMENT_SPAN)
+    return (event_time >= post_time) & (event_time <= post_time + F.expr(ENGAGEMENT_SPAN))
 
 
 def first_interaction(interactions: DataFrame, posts: DataFrame) -> DataFrame:
@@ -249,20 +269,14 @@ def stream_hourly_counts(
 
 
 def final_hourly_counts(spark: SparkSession, log: BatchLog) -> DataFrame:
-    schema = StructType.fromDDL(
-        "window_start timestamp, window_end timestamp, user_id bigint, event string, count bigint"
-    )
-    return log.latest(spark, schema, COUNT_KEYS).select(
+    return log.latest(spark, COUNT_SCHEMA, COUNT_KEYS).select(
         "window_start", "window_end", "user_id", "event", "count"
     )
 
 
 def emissions(spark: SparkSession, log: BatchLog) -> DataFrame:
     """Every row each micro-batch emitted, as the console sink would print it."""
-    schema = StructType.fromDDL(
-        "window_start timestamp, window_end timestamp, user_id bigint, event string, count bigint"
-    )
-    return log.read(spark, schema).select(
+    return log.read(spark, COUNT_SCHEMA).select(
         F.col("batch_id").cast("bigint"), "window_start", "window_end", "user_id", "event", "count"
     )
 
@@ -414,7 +428,7 @@ def interval_join(
     cond = (
         (F.col("a.video_id") == F.col("p.video_id"))
         & (F.col("a.event_time") >= F.col("p.post_time"))
-        & (F.col("a.event_time") <= F.col("p.post_time") + ENGAGEMENT_SPAN)
+        & (F.col("a.event_time") <= F.col("p.post_time") + F.expr(ENGAGEMENT_SPAN))
     )
     return a.join(p, cond, "inner").select(
         F.col("a.user_id").alias("user_id"),

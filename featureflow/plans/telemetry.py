@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, LongType, StringType, StructField, StructType, TimestampType
 
 from featureflow.functions.telemetry import (
     CPU_TOPIC,
@@ -26,8 +26,14 @@ from featureflow.sources.csv import read_parquet_stream
 from featureflow.sources.tables import read_table
 from featureflow.streaming.runner import BatchLog, KeyedTable, append_files, state_partitions
 
-SAMPLE_SCHEMA = StructType.fromDDL(
-    "client_id string, ts timestamp, cpu_load double, free_bytes bigint, total_bytes bigint"
+SAMPLE_SCHEMA = StructType(
+    [
+        StructField("client_id", StringType()),
+        StructField("ts", TimestampType()),
+        StructField("cpu_load", DoubleType()),
+        StructField("free_bytes", LongType()),
+        StructField("total_bytes", LongType()),
+    ]
 )
 # Samples may arrive hours late; windows stay open this long.
 LATENESS = "1 day"

@@ -115,10 +115,15 @@ def level_index(df: DataFrame, fields: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class Levels:
-    """Ordered levels of one categorical field; position = level index."""
+    """Ordered levels of one categorical field; position = level index.
+
+    ``index_col`` names a column that already holds the level index (for example in
+    a prepared table); otherwise the index is looked up from the field's text.
+    """
 
     field: str
     levels: tuple[str, ...]
+    index_col: str | None = None
 
     @property
     def width(self) -> int:
@@ -126,16 +131,23 @@ class Levels:
         return len(self.levels) - 1
 
     def index_of(self, col: Column | str | None = None) -> Column:
-        """Level index of the cell; NULL for NULL or unseen text."""
+        """Level index of the cell's text; NULL for NULL or unseen text."""
         c = F.col(col or self.field) if not isinstance(col, Column) else col
         pairs = []
         for i, level in enumerate(self.levels):
             pairs += [F.lit(level), F.lit(i)]
-        return F.element_at(F.create_map(*pairs), c) if pairs else F.lit(None).cast("int")
+        return F.try_element_at(F.create_map(*pairs), c) if pairs else F.lit(None).cast("int")
+
+    def index(self) -> Column:
+        """The level index: the prepared column when there is one, else a lookup."""
+        return F.col(self.index_col) if self.index_col else self.index_of()
+
+    def bound_to(self, index_col: str) -> "Levels":
+        return Levels(self.field, self.levels, index_col)
 
-    def block(self, col: Column | str | None = None) -> Column:
+    def block(self) -> Column:
         """array<double> of ``width`` positions with 1.0 at the cell's index."""
-        idx = self.index_of(col)
+        idx = self.index()
         return F.transform(
             F.sequence(F.lit(0), F.lit(self.width - 1)),
             lambda p: F.when(p == idx, F.lit(1.0)).otherwise(F.lit(0.0)),

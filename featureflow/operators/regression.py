@@ -71,7 +71,7 @@ class Layout:
         for j, lv in enumerate(self.one_hot):
             # Declaring the level count up front lets the encoder skip its sizing pass.
             meta = {"ml_attr": {"type": "nominal", "num_vals": len(lv.levels), "name": f"_i{j}"}}
-            cols.append(lv.index_of().cast("double").alias(f"_i{j}", metadata=meta))
+            cols.append(lv.index().cast("double").alias(f"_i{j}", metadata=meta))
         cols += [e.cast("double").alias(f"_t{i}") for i, (_, e) in enumerate(self.tail)]
         cols.append(label.cast("double").alias("_y"))
         rows = df.select(*cols)
@@ -93,11 +93,10 @@ class Layout:
                 expr = expr + F.lit(float(coef[pos])) * e.cast("double")
             pos += 1
         for lv in self.one_hot:
-            pairs = []
-            for i in range(lv.width):
-                pairs += [F.lit(lv.levels[i]), F.lit(float(coef[pos + i]))]
+            # Coefficient by level index; the last level (index = width) adds nothing.
+            weights = F.array(*[F.lit(float(c)) for c in coef[pos : pos + lv.width]])
             pos += lv.width
-            lookup = F.try_element_at(F.create_map(*pairs), F.col(lv.field).cast("string"))
+            lookup = F.try_element_at(weights, lv.index().cast("int") + 1)
             expr = expr + F.coalesce(lookup, F.lit(0.0))
         for _, e in self.tail:
             if coef[pos] != 0.0:

@@ -13,6 +13,7 @@ arithmetic over the kept rows.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ from featureflow.operators.features import (
     min_max_scaled,
 )
 from featureflow.operators.prepare import TEST, TRAIN, cast_lenient, complete_rows, side_of
+from featureflow.session import work_path
 from featureflow.sources.tables import read_table
 
 # The 27 integer measures, in feature-vector order.
@@ -84,10 +86,6 @@ def _num(fields: Sequence[str]) -> list[tuple[str, Column]]:
     return [(f, F.col(f)) for f in fields]
 
 
-def _bucket_term() -> tuple[str, Column]:
-    return ("bedroom_bucket", bucketize(BEDROOMS, BEDROOM_SPLITS))
-
-
 # ---------------------------------------------------------------- raw-load checks
 
 
@@ -197,18 +195,6 @@ def numeric_vectors(raw: DataFrame) -> DataFrame:
     )
 
 
-def _one_hot_kept(raw: DataFrame) -> DataFrame:
-    return complete_rows(typed(raw), (*NUMERIC_FIELDS, LABEL, *CATEGORICAL_FIELDS))
-
-
-def all_feature_vectors(raw: DataFrame) -> DataFrame:
-    levels = fit_levels(raw, CATEGORICAL_FIELDS)
-    layout = _layout("all_features", levels)
-    return _one_hot_kept(raw).select(
-        "id", F.col(LABEL).alias("label"), layout.as_array().alias("features")
-    )
-
-
 def price_by_bucket(raw: DataFrame) -> DataFrame:
     rows = raw.select(
         bucketize(lenient_int(BEDROOMS), BEDROOM_SPLITS).alias("bucket"),
@@ -259,18 +245,69 @@ def chi_square_selected(spark: SparkSession, raw: DataFrame, k: int = SELECTED_C
 # ---------------------------------------------------------------- models
 
 
-def _layout(variant: str, levels: dict[str, Levels] | None = None, fields: Sequence[str] = NUMERIC_FIELDS) -> regression.Layout:
+def _idx(field: str) -> str:
+    return f"{field}__idx"
+
+
+@dataclass
+class Prepared:
+    """Typed house rows written once and read back for every fit and score.
+
+    Columns: id, side, the label, the 27 integers, the bedroom bucket and, when a
+    level dictionary is given, one level index per categorical field. Parsing (28
+    regular expressions, 52 dictionary lookups) happens once, the written table
+    cuts the lineage, and each later pass reads only the columns it uses.
+    """
+
+    table: DataFrame
+    levels: dict[str, Levels] | None
+
+    def one_hot(self) -> list[Levels]:
+        return [self.levels[f].bound_to(_idx(f)) for f in CATEGORICAL_FIELDS]
+
+    def kept(self, fields: Sequence[str], categorical: bool = False) -> DataFrame:
+        """Rows complete in ``fields`` and the label (and every category, if asked)."""
+        cols = [*fields, LABEL] + ([_idx(f) for f in CATEGORICAL_FIELDS] if categorical else [])
+        return complete_rows(self.table, cols)
+
+
+def prepare(
+    spark: SparkSession,
+    raw: DataFrame,
+    seed: int = DEFAULT_SEED,
+    train_fraction: float = TRAIN_FRACTION,
+    with_levels: bool = False,
+) -> Prepared:
+    """Parse ``raw`` once into a typed table under the shared checkpoint folder."""
+    levels = fit_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
+    cols = [
+        F.col("id"),
+        side_of("id", seed, train_fraction).alias("side"),
+        *[lenient_int(f).alias(f) for f in (*NUMERIC_FIELDS, LABEL)],
+    ]
+    if levels:
+        cols += [levels[f].index_of(f).alias(_idx(f)) for f in CATEGORICAL_FIELDS]
+    path = work_path(spark, "houses", "prepared")
+    typed_rows = raw.select(*cols)
+    typed_rows.withColumn("bedroom_bucket", bucketize(BEDROOMS, BEDROOM_SPLITS)).write.parquet(path)
+    return Prepared(spark.read.parquet(path), levels)
+
+
+def _bucket_col() -> tuple[str, Column]:
+    return ("bedroom_bucket", F.col("bedroom_bucket"))
+
+
+def _layout(variant: str, prepared: Prepared | None = None, fields: Sequence[str] = NUMERIC_FIELDS) -> regression.Layout:
     if variant == "baseline":
         return regression.Layout(_num(BASELINE_FIELDS))
-    if variant in ("numeric", "selected"):
+    if variant in ("numeric", "selected", "scaled"):
         return regression.Layout(_num(fields))
     if variant == "bucketized":
-        return regression.Layout(_num(NUMERIC_FIELDS), tail=[_bucket_term()])
-    one_hot = [levels[f] for f in CATEGORICAL_FIELDS]
+        return regression.Layout(_num(NUMERIC_FIELDS), tail=[_bucket_col()])
     if variant == "one_hot":
-        return regression.Layout(_num(NUMERIC_FIELDS), one_hot)
+        return regression.Layout(_num(NUMERIC_FIELDS), prepared.one_hot())
     if variant == "all_features":
-        return regression.Layout(_num(NUMERIC_FIELDS), one_hot, [_bucket_term()])
+        return regression.Layout(_num(NUMERIC_FIELDS), prepared.one_hot(), [_bucket_col()])
     raise ValueError(f"unknown variant {variant}")
 
 
@@ -288,46 +325,47 @@ def _fit_train(kept: DataFrame, layout: regression.Layout, penalty: float = 0.0)
     return regression.solve(moments, penalty)
 
 
-def variant_predictions(
-    raw: DataFrame,
-    variant: str,
-    seed: int = DEFAULT_SEED,
-    train_fraction: float = TRAIN_FRACTION,
-) -> DataFrame:
-    """``id, side, label, prediction`` for one model variant (see module docstring)."""
-    side = side_of("id", seed, train_fraction).alias("side")
-    t = typed(raw)
+def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regression.Layout, float]:
+    """Kept rows, feature layout and penalty of one variant over a prepared table."""
     if variant == "baseline":
-        kept = complete_rows(t, (*BASELINE_FIELDS, LABEL)).select("*", side)
-        layout = _layout(variant)
-        return _score(kept, layout, _fit_train(kept, layout))
+        return prepared.kept(BASELINE_FIELDS), _layout(variant), 0.0
     if variant in ("numeric", "bucketized"):
-        kept = complete_rows(t, (*NUMERIC_FIELDS, LABEL)).select("*", side)
-        layout = _layout(variant)
-        return _score(kept, layout, _fit_train(kept, layout))
+        return prepared.kept(NUMERIC_FIELDS), _layout(variant), 0.0
     if variant == "scaled":
-        kept = complete_rows(t, (*NUMERIC_FIELDS, LABEL))
+        kept = prepared.kept(NUMERIC_FIELDS)
         ranges = fit_ranges(kept, NUMERIC_FIELDS)
-        kept = kept.select(
-            "id", LABEL, *[min_max_scaled(f, ranges[f]).alias(f) for f in NUMERIC_FIELDS], side
+        scaled = kept.select(
+            "id", "side", LABEL, *[min_max_scaled(f, ranges[f]).alias(f) for f in NUMERIC_FIELDS]
         )
-        layout = regression.Layout(_num(NUMERIC_FIELDS))
-        return _score(kept, layout, _fit_train(kept, layout))
+        return scaled, _layout(variant), 0.0
     if variant == "selected":
-        first = complete_rows(t, (*NUMERIC_FIELDS, LABEL)).select("*", side)
+        first = prepared.kept(NUMERIC_FIELDS)
         scores = chisq.chi_square_rows(first.where(F.col("side") == TRAIN), NUMERIC_FIELDS, LABEL)
         chosen = chisq.select_top_rows(scores, NUMERIC_FIELDS, SELECTED_COUNT)
-        second = complete_rows(t, (*chosen, LABEL)).select("*", side)
-        layout = _layout(variant, fields=chosen)
-        return _score(second, layout, _fit_train(second, layout, SELECTED_PENALTY))
+        return prepared.kept(chosen), _layout(variant, fields=chosen), SELECTED_PENALTY
     if variant in ("one_hot", "all_features"):
-        levels = fit_levels(raw, CATEGORICAL_FIELDS)
-        kept = _one_hot_kept(raw).select("*", side)
-        layout = _layout(variant, levels)
-        return _score(kept, layout, _fit_train(kept, layout))
+        return prepared.kept(NUMERIC_FIELDS, categorical=True), _layout(variant, prepared), 0.0
     raise ValueError(f"unknown variant {variant}")
 
 
+def predictions_of(prepared: Prepared, variant: str) -> DataFrame:
+    """``id, side, label, prediction`` of one variant, fitted on its training side."""
+    kept, layout, penalty = _variant_rows(prepared, variant)
+    return _score(kept, layout, _fit_train(kept, layout, penalty))
+
+
+def variant_predictions(
+    raw: DataFrame,
+    variant: str,
+    seed: int = DEFAULT_SEED,
+    train_fraction: float = TRAIN_FRACTION,
+) -> DataFrame:
+    """``id, side, label, prediction`` for one model variant (see module docstring)."""
+    spark = raw.sparkSession
+    prepared = prepare(spark, raw, seed, train_fraction, with_levels=variant in ("one_hot", "all_features"))
+    return predictions_of(prepared, variant)
+
+
 def side_errors(predictions: DataFrame) -> DataFrame:
     """Training and held-out error: ``side, n_rows, rmse``."""
     return predictions.groupBy("side").agg(
@@ -336,9 +374,14 @@ def side_errors(predictions: DataFrame) -> DataFrame:
 
 
 def variant_comparison(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
-    """One row per variant: rows and RMSE per side, all on one id-based split."""
+    """One row per variant: rows and RMSE per side, all on one id-based split.
+
+    All variants share one prepared table; each fit is one statistics pass, and the
+    errors of all seven come from one union-and-aggregate pass.
+    """
+    prepared = prepare(raw.sparkSession, raw, seed, with_levels=True)
     parts = [
-        variant_predictions(raw, v, seed).select(F.lit(v).alias("variant"), "side", "label", "prediction")
+        predictions_of(prepared, v).select(F.lit(v).alias("variant"), "side", "label", "prediction")
         for v in VARIANTS
     ]
     union = parts[0]
@@ -356,8 +399,17 @@ def variant_comparison(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     )
 
 
+def all_feature_vectors(raw: DataFrame) -> DataFrame:
+    prepared = prepare(raw.sparkSession, raw, with_levels=True)
+    layout = _layout("all_features", prepared)
+    return prepared.kept(NUMERIC_FIELDS, categorical=True).select(
+        "id", F.col(LABEL).alias("label"), layout.as_array().alias("features")
+    )
+
+
 def _all_rows_fit(raw: DataFrame, fields: Sequence[str], penalty: float = 0.0):
-    kept = complete_rows(typed(raw), (*fields, LABEL))
+    prepared = prepare(raw.sparkSession, raw)
+    kept = prepared.kept(fields)
     layout = regression.Layout(_num(fields))
     fit = regression.solve(regression.fit_moments(kept, layout, F.col(LABEL)), penalty)
     return kept, layout, fit
@@ -390,10 +442,14 @@ def training_summary(spark: SparkSession, raw: DataFrame) -> DataFrame:
     return spark.createDataFrame([row], "n_rows bigint, train_rmse double, r2 double, iterations int")
 
 
+def one_hot_moments(spark: SparkSession, raw: DataFrame) -> regression.Moments:
+    prepared = prepare(spark, raw, with_levels=True)
+    layout = _layout("one_hot", prepared)
+    return regression.fit_moments(prepared.kept(NUMERIC_FIELDS, categorical=True), layout, F.col(LABEL))
+
+
 def one_hot_iterative(spark: SparkSession, raw: DataFrame, max_iter: int = 1000) -> DataFrame:
-    levels = fit_levels(raw, CATEGORICAL_FIELDS)
-    layout = _layout("one_hot", levels)
-    moments = regression.fit_moments(_one_hot_kept(raw), layout, F.col(LABEL))
+    moments = one_hot_moments(spark, raw)
     fit = regression.solve_iterative(moments, max_iter=max_iter)
     row = (int(moments.n), fit.train_rmse, int(fit.iterations))
     return spark.createDataFrame([row], "n_rows bigint, train_rmse double, iterations int")
@@ -406,9 +462,7 @@ def penalty_sweep(
     seed: int = DEFAULT_SEED,
 ) -> DataFrame:
     """Train and held-out RMSE per ridge penalty from two statistics passes in total."""
-    kept = complete_rows(typed(raw), (*NUMERIC_FIELDS, LABEL)).select(
-        "*", side_of("id", seed, TRAIN_FRACTION).alias("side")
-    )
+    kept = prepare(spark, raw, seed).kept(NUMERIC_FIELDS)
     layout = regression.Layout(_num(NUMERIC_FIELDS))
     train = regression.fit_moments(kept.where(F.col("side") == TRAIN), layout, F.col(LABEL))
     test = regression.fit_moments(kept.where(F.col("side") == TEST), layout, F.col(LABEL))

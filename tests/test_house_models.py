@@ -62,9 +62,7 @@ def test_penalty_sweep_is_monotone(spark, raw):
 
 def test_iterative_fit_reaches_the_optimum(spark, raw):
     it = houses.one_hot_iterative(spark, raw).first()
-    levels = houses.fit_levels(raw, houses.CATEGORICAL_FIELDS)
-    layout = houses._layout("one_hot", levels)
-    moments = houses.regression.fit_moments(houses._one_hot_kept(raw), layout, F.col(houses.LABEL))
+    moments = houses.one_hot_moments(spark, raw)
     direct = houses.regression.solve(moments)
     assert it["iterations"] <= 1000 and it["n_rows"] == int(moments.n)
     assert abs(it["train_rmse"] - direct.train_rmse) <= 1e-4 * direct.train_rmse

@@ -154,16 +154,14 @@ class Levels:
         )
 
 
-def collect_levels(index: DataFrame, fields: Sequence[str]) -> dict[str, Levels]:
-    """Bring a fitted level dictionary to the driver, ordered by level index."""
-    grouped = (
-        index.groupBy("field")
-        .agg(F.sort_array(F.collect_list(F.struct("level_index", "level"))).alias("lv"))
-        .collect()
-    )
-    found = {r["field"]: tuple(x["level"] for x in r["lv"]) for r in grouped}
-    return {f: Levels(f, found.get(f, ())) for f in fields}
-
-
 def fit_levels(df: DataFrame, fields: Sequence[str]) -> dict[str, Levels]:
-    return collect_levels(level_index(df, fields), fields)
+    """The level dictionary of every field, on the driver.
+
+    One aggregation pass; the collected table has one row per distinct level (it is
+    what a one-hot encoding must hold anyway), ordered here by descending frequency,
+    then text in code-point order - the order :func:`level_index` gives.
+    """
+    found: dict[str, list[tuple[int, str]]] = {f: [] for f in fields}
+    for r in level_counts(df, fields).collect():
+        found[r["field"]].append((-r["frequency"], r["level"]))
+    return {f: Levels(f, tuple(level for _, level in sorted(found[f]))) for f in fields}

@@ -130,18 +130,21 @@ def moments_from_gram(g: np.ndarray) -> Moments:
     return Moments(n, mean, y_mean, (cov + cov.T) / 2.0, cov_xy, var_y)
 
 
-def gram_matrix(vectors: DataFrame) -> np.ndarray:
-    """sum(v v^T) over a single-vector-column DataFrame, tree-aggregated in the JVM."""
+def gram_matrix(vectors: DataFrame, size: int = 0) -> np.ndarray:
+    """sum(v v^T) over a single-vector-column DataFrame, tree-aggregated in the JVM.
+
+    A known vector ``size`` saves the job that would otherwise read one row to learn it.
+    """
     from pyspark.mllib.linalg.distributed import RowMatrix
     from pyspark.mllib.util import MLUtils
 
     col = vectors.columns[0]
     old = MLUtils.convertVectorColumnsFromML(vectors, col)
-    return RowMatrix(old).computeGramianMatrix().toArray()
+    return RowMatrix(old, 0, size).computeGramianMatrix().toArray()
 
 
 def fit_moments(df: DataFrame, layout: Layout, label: Column) -> Moments:
-    return moments_from_gram(gram_matrix(layout.gram_vectors(df, label)))
+    return moments_from_gram(gram_matrix(layout.gram_vectors(df, label), layout.size + 2))
 
 
 @dataclass

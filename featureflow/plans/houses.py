@@ -157,27 +157,26 @@ def category_levels(raw: DataFrame) -> DataFrame:
 def one_hot_positions(raw: DataFrame) -> DataFrame:
     """Per row and categorical field: level index, block width and hot position.
 
-    The level dictionary (one row per level) is joined to the unpivoted cells; it is
-    small, so adaptive execution broadcasts it after measuring it.
+    The fitted dictionary (one entry per level) is compiled into the plan as literal
+    lookups, so the cells are encoded where they are read, with no join or shuffle.
     """
-    index = level_index(raw, CATEGORICAL_FIELDS)
-    sizes = index.groupBy("field").agg((F.count(F.lit(1)) - 1).cast("int").alias("width"))
-    dictionary = index.join(sizes.where(F.col("width") > 0), "field").select(
-        "field", "level", "level_index", "width"
-    )
-    cells = raw.select(
-        "id",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("level")) for f in CATEGORICAL_FIELDS])
-        ).alias("c"),
-    ).select("id", "c.field", "c.level")
-    joined = cells.where(F.col("level").isNotNull()).join(dictionary, ["field", "level"])
-    return joined.select(
+    levels = fit_levels(raw, CATEGORICAL_FIELDS)
+    cells = [
+        F.struct(
+            F.lit(f).alias("field"),
+            levels[f].index_of(f).cast("int").alias("level_index"),
+            F.lit(levels[f].width).alias("width"),
+        )
+        for f in CATEGORICAL_FIELDS
+        if levels[f].width > 0
+    ]
+    rows = raw.select("id", F.explode(F.array(*cells)).alias("c")).where(F.col("c.level_index").isNotNull())
+    return rows.select(
         "id",
-        "field",
-        "level_index",
-        "width",
-        F.when(F.col("level_index") < F.col("width"), F.col("level_index")).cast("int").alias("hot_position"),
+        "c.field",
+        "c.level_index",
+        "c.width",
+        F.when(F.col("c.level_index") < F.col("c.width"), F.col("c.level_index")).alias("hot_position"),
     )
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
+# Coarser sketch for per-group streaming state: 4,096 registers instead of 16,384,
+# still within 5% at two standard deviations.
+STATE_DISTINCT_RSD = 0.02
 # Items tracked by the frequent-items sketch: error about 2e-4 of all items.
 TOP_K_TRACKED = 65_536
 

@@ -21,7 +21,7 @@ from featureflow.functions.windows import HOUR, tumbling
 from featureflow.operators.approx import STATE_DISTINCT_RSD, distinct_estimate
 from featureflow.operators.topk import top_k
 from featureflow.sources.csv import read_csv_stream
-from featureflow.sources.tables import read_table
+from featureflow.sources.tables import read_table, spread
 from featureflow.streaming.runner import BatchLog, append_files, state_partitions
 
 INTERACTION_SCHEMA = StructType(
@@ -478,11 +478,13 @@ def engagement(pairs: DataFrame) -> DataFrame:
 
 
 def unmatched_activity_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return unmatched_users(read_interactions(spark, tables_dir), read_profiles(spark, tables_dir))
+    interactions = spread(read_interactions(spark, tables_dir), "user_id")
+    return unmatched_users(interactions, read_profiles(spark, tables_dir))
 
 
 def post_to_first_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return first_interaction(read_interactions(spark, tables_dir), read_posts(spark, tables_dir))
+    interactions = spread(read_interactions(spark, tables_dir), "video_id")
+    return first_interaction(interactions, read_posts(spark, tables_dir))
 
 
 def top_videos_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

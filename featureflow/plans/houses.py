@@ -12,7 +12,9 @@ arithmetic over the kept rows.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -33,6 +35,7 @@ from featureflow.operators.features import (
 )
 from featureflow.operators.prepare import TEST, TRAIN, cast_lenient, complete_rows, side_of
 from featureflow.session import work_path
+from featureflow.sources.csv import read_header_csv
 from featureflow.sources.tables import read_table
 
 # The 27 integer measures, in feature-vector order.
@@ -68,6 +71,8 @@ PRICE_BAND_WIDTH = 100_000
 DEFAULT_SEED = 42
 TRAIN_FRACTION = 0.7
 
+LOG = logging.getLogger("featureflow.houses")
+
 VARIANTS = (
     "baseline", "numeric", "selected", "scaled", "bucketized", "one_hot", "all_features",
 )
@@ -324,6 +329,12 @@ def _fit_train(kept: DataFrame, layout: regression.Layout, penalty: float = 0.0)
     return regression.solve(moments, penalty)
 
 
+def error_report(kept: DataFrame, layout: regression.Layout, fit: regression.LinearFit) -> dict[str, float]:
+    """Training and held-out RMSE from the statistics of each side (no scoring pass)."""
+    test = regression.fit_moments(kept.where(F.col("side") == TEST), layout, F.col(LABEL))
+    return {"train_rmse": fit.train_rmse, "test_rmse": regression.held_out_rmse(test, fit)}
+
+
 def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regression.Layout, float]:
     """Kept rows, feature layout and penalty of one variant over a prepared table."""
     if variant == "baseline":
@@ -347,10 +358,17 @@ def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regressi
     raise ValueError(f"unknown variant {variant}")
 
 
-def predictions_of(prepared: Prepared, variant: str) -> DataFrame:
-    """``id, side, label, prediction`` of one variant, fitted on its training side."""
+def predictions_of(prepared: Prepared, variant: str, report: bool = False) -> DataFrame:
+    """``id, side, label, prediction`` of one variant, fitted on its training side.
+
+    With ``report`` the training and held-out RMSE are logged as the fit completes.
+    """
     kept, layout, penalty = _variant_rows(prepared, variant)
-    return _score(kept, layout, _fit_train(kept, layout, penalty))
+    fit = _fit_train(kept, layout, penalty)
+    if report:
+        errors = error_report(kept, layout, fit)
+        LOG.info("house price %s: train RMSE %.4f, held-out RMSE %.4f", variant, errors["train_rmse"], errors["test_rmse"])
+    return _score(kept, layout, fit)
 
 
 def variant_predictions(
@@ -358,11 +376,20 @@ def variant_predictions(
     variant: str,
     seed: int = DEFAULT_SEED,
     train_fraction: float = TRAIN_FRACTION,
+    report: bool = False,
 ) -> DataFrame:
     """``id, side, label, prediction`` for one model variant (see module docstring)."""
     spark = raw.sparkSession
     prepared = prepare(spark, raw, seed, train_fraction, with_levels=variant in ("one_hot", "all_features"))
-    return predictions_of(prepared, variant)
+    return predictions_of(prepared, variant, report)
+
+
+def house_price_from_csv(
+    spark: SparkSession, csv_path: str, variant: str, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """The full job for one variant: read the header CSV as text, fit, report, score."""
+    raw = read_header_csv(spark, csv_path)
+    return variant_predictions(raw, variant, seed, report=True)
 
 
 def side_errors(predictions: DataFrame) -> DataFrame:
@@ -375,14 +402,17 @@ def side_errors(predictions: DataFrame) -> DataFrame:
 def variant_comparison(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     """One row per variant: rows and RMSE per side, all on one id-based split.
 
-    All variants share one prepared table; each fit is one statistics pass, and the
-    errors of all seven come from one union-and-aggregate pass.
+    All variants share one prepared table. The seven fits are independent, so they
+    are submitted as concurrent Spark jobs; the errors of all seven then come from
+    one union-and-aggregate pass.
     """
     prepared = prepare(raw.sparkSession, raw, seed, with_levels=True)
-    parts = [
-        predictions_of(prepared, v).select(F.lit(v).alias("variant"), "side", "label", "prediction")
-        for v in VARIANTS
-    ]
+
+    def fitted(v: str) -> DataFrame:
+        return predictions_of(prepared, v).select(F.lit(v).alias("variant"), "side", "label", "prediction")
+
+    with ThreadPoolExecutor(max_workers=len(VARIANTS)) as pool:
+        parts = list(pool.map(fitted, VARIANTS))
     union = parts[0]
     for p in parts[1:]:
         union = union.unionByName(p)

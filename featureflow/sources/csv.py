@@ -21,11 +21,12 @@ NULL_MARKER = "\\N"
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Header CSV with every column as a string."""
+    """Header CSV with every column as a string ('NA' stays text; an empty cell is NULL)."""
     return (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "PERMISSIVE")
+        .option("nullValue", NULL_MARKER)
         .csv(path)
     )
 

@@ -53,6 +53,8 @@ JOIN_LATENESS = "5 minutes"
 # How long after posting an interaction still counts as engagement with the post.
 ENGAGEMENT_SPAN = "INTERVAL 1 HOUR"
 TOP_VIDEOS = 10
+# Profile tables up to this many rows are broadcast to the stream's tasks.
+BROADCAST_MAX_ROWS = 2_000_000
 
 
 def read_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -79,6 +81,15 @@ def keyed_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
+def broadcast_if_small(static: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Mark a static table for broadcast when a count proves it small.
+
+    The count is one pass over the static side only; above the bound the join stays
+    a shuffle join, so nothing unbounded is shipped to every task.
+    """
+    return F.broadcast(static) if static.count() <= max_rows else static
+
+
 # ---------------------------------------------------------------- profile tables
 
 
@@ -293,11 +304,11 @@ def stream_counts_with_profiles(
     """Hourly counts joined, after counting, to every matching static profile row.
 
     The join runs inside each micro-batch on the changed counts only; the profile
-    side is planned as a broadcast when its estimated size is under the broadcast
-    threshold, otherwise as a shuffle join.
+    side is broadcast when its row count is under ``BROADCAST_MAX_ROWS``, otherwise
+    joined by shuffle.
     """
     counts = hourly_counts(interaction_stream(spark, interactions_folder), lateness)
-    prof = keyed_profiles(profiles).select("profile_user_id", "id", "name", "age", "gender")
+    prof = broadcast_if_small(keyed_profiles(profiles).select("profile_user_id", "id", "name", "age", "gender"))
     joined = counts.join(prof, counts["user_id"] == prof["profile_user_id"]).drop("profile_user_id")
     log = BatchLog(f"{out_dir}/emitted")
     with state_partitions(spark, partitions):
@@ -320,7 +331,7 @@ def stream_counts_by_gender(
     stream = interaction_stream(spark, interactions_folder).where(
         F.col("event_time").isNotNull() & F.col("user_id").isNotNull()
     )
-    prof = keyed_profiles(profiles).select("profile_user_id", "gender")
+    prof = broadcast_if_small(keyed_profiles(profiles).select("profile_user_id", "gender"))
     joined = stream.join(prof, stream["user_id"] == prof["profile_user_id"])
     counts = (
         joined.withWatermark("event_time", lateness)

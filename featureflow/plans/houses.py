@@ -330,9 +330,10 @@ def _fit_train(kept: DataFrame, layout: regression.Layout, penalty: float = 0.0)
 
 
 def error_report(kept: DataFrame, layout: regression.Layout, fit: regression.LinearFit) -> dict[str, float]:
-    """Training and held-out RMSE from the statistics of each side (no scoring pass)."""
-    test = regression.fit_moments(kept.where(F.col("side") == TEST), layout, F.col(LABEL))
-    return {"train_rmse": fit.train_rmse, "test_rmse": regression.held_out_rmse(test, fit)}
+    """Training and held-out RMSE: one scoring pass with a grouped aggregate."""
+    rows = side_errors(_score(kept, layout, fit)).collect()
+    found = {r["side"]: r["rmse"] for r in rows}
+    return {"train_rmse": found.get(TRAIN, float("nan")), "test_rmse": found.get(TEST, float("nan"))}
 
 
 def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regression.Layout, float]:

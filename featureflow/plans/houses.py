@@ -29,6 +29,7 @@ from featureflow.operators.features import (
     bucketize,
     fit_levels,
     fit_ranges,
+    require_levels,
     level_index,
     min_max_long,
     min_max_scaled,
@@ -162,10 +163,13 @@ def category_levels(raw: DataFrame) -> DataFrame:
 def one_hot_positions(raw: DataFrame) -> DataFrame:
     """Per row and categorical field: level index, block width and hot position.
 
-    The fitted dictionary (one entry per level) is compiled into the plan as literal
-    lookups, so the cells are encoded where they are read, with no join or shuffle.
+    A dictionary of bounded size is compiled into the plan as literal lookups, so
+    the cells are encoded where they are read, with no join or shuffle. A larger one
+    stays distributed and is joined to the unpivoted cells.
     """
     levels = fit_levels(raw, CATEGORICAL_FIELDS)
+    if levels is None:
+        return _one_hot_positions_joined(raw)
     cells = [
         F.struct(
             F.lit(f).alias("field"),
@@ -185,6 +189,28 @@ def one_hot_positions(raw: DataFrame) -> DataFrame:
     )
 
 
+def _one_hot_positions_joined(raw: DataFrame) -> DataFrame:
+    index = level_index(raw, CATEGORICAL_FIELDS)
+    sizes = index.groupBy("field").agg((F.count(F.lit(1)) - 1).cast("int").alias("width"))
+    dictionary = index.join(sizes.where(F.col("width") > 0), "field").select(
+        "field", "level", "level_index", "width"
+    )
+    cells = raw.select(
+        "id",
+        F.explode(
+            F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("level")) for f in CATEGORICAL_FIELDS])
+        ).alias("c"),
+    ).select("id", "c.field", "c.level")
+    joined = cells.where(F.col("level").isNotNull()).join(dictionary, ["field", "level"])
+    return joined.select(
+        "id",
+        "field",
+        "level_index",
+        "width",
+        F.when(F.col("level_index") < F.col("width"), F.col("level_index")).cast("int").alias("hot_position"),
+    )
+
+
 def bedroom_buckets(raw: DataFrame) -> DataFrame:
     beds = lenient_int(BEDROOMS)
     return raw.select("id", beds.alias("bedrooms"), bucketize(beds, BEDROOM_SPLITS).alias("bucket"))
@@ -283,7 +309,7 @@ def prepare(
     with_levels: bool = False,
 ) -> Prepared:
     """Parse ``raw`` once into a typed table under the shared checkpoint folder."""
-    levels = fit_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
+    levels = require_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
     cols = [
         F.col("id"),
         side_of("id", seed, train_fraction).alias("side"),

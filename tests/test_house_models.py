@@ -82,3 +82,12 @@ def test_selected_variant_uses_twenty_fields(spark, raw):
     assert len(chosen) == 20
     worst_in = max(r["p_value"] for r in chosen)
     assert all(p >= worst_in for f, p in scores.items() if f not in {r["feature"] for r in chosen})
+
+
+def test_large_dictionary_path_matches_literal_path(raw):
+    import frames
+
+    literal = frames.rows_of_spark(houses.one_hot_positions(raw))
+    joined = frames.rows_of_spark(houses._one_hot_positions_joined(raw))
+    assert not frames.diff(literal, joined)
+    assert houses.fit_levels(raw, houses.CATEGORICAL_FIELDS, max_levels=10) is None

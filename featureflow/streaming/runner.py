@@ -84,13 +84,22 @@ def append_files(
 
 
 class BatchLog:
-    """Every micro-batch's emitted rows, stored under ``batch_id=<b>``."""
+    """Every micro-batch's emitted rows, stored under ``batch_id=<b>``.
 
-    def __init__(self, path: str):
+    ``echo_rows`` > 0 also prints up to that many rows of each batch, untruncated,
+    the way a console sink shows them (for watching a job, not for large output).
+    """
+
+    def __init__(self, path: str, echo_rows: int = 0):
         self.path = path.rstrip("/")
+        self.echo_rows = echo_rows
 
     def write(self, batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        target = f"{self.path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(target)
+        if self.echo_rows:
+            print(f"Batch: {batch_id}")
+            batch.sparkSession.read.parquet(target).show(self.echo_rows, truncate=False)
 
     def run(
         self,

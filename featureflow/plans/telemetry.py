@@ -159,7 +159,7 @@ def stream_hourly_usage(
     log = BatchLog(f"{out_dir}/hourly")
     with state_partitions(spark, partitions):
         log.run(agg, f"{out_dir}/checkpoint", output_mode="update")
-    return log.latest(spark, agg.schema, ["window_start", "client_id"])
+    return log.latest(spark, agg.schema, ["window_start", "client_id"]).select(*agg.columns)
 
 
 def stream_latest_usage(

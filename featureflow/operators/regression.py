@@ -118,10 +118,12 @@ class Moments:
 
 
 def moments_from_gram(g: np.ndarray) -> Moments:
+    """Centred moments; with no rows every statistic of the label is NaN."""
     n = g[0, 0]
-    if n <= 0:
-        raise ValueError("cannot fit a model on zero rows")
     d = g.shape[0] - 2
+    if n <= 0:
+        nan = float("nan")
+        return Moments(0.0, np.zeros(d), nan, np.zeros((d, d)), np.zeros(d), nan)
     mean = g[0, 1 : d + 1] / n
     y_mean = g[0, d + 1] / n
     cov = g[1 : d + 1, 1 : d + 1] / n - np.outer(mean, mean)
@@ -140,7 +142,13 @@ def gram_matrix(vectors: DataFrame, size: int = 0) -> np.ndarray:
 
     col = vectors.columns[0]
     old = MLUtils.convertVectorColumnsFromML(vectors, col)
-    return RowMatrix(old, 0, size).computeGramianMatrix().toArray()
+    try:
+        return RowMatrix(old, 0, size).computeGramianMatrix().toArray()
+    except Exception:
+        # The tree aggregation has no zero value for an empty input.
+        if size and vectors.isEmpty():
+            return np.zeros((size, size))
+        raise
 
 
 def fit_moments(df: DataFrame, layout: Layout, label: Column) -> Moments:
@@ -157,6 +165,8 @@ class LinearFit:
 
     @property
     def train_rmse(self) -> float:
+        if np.isnan(self.train_mse):
+            return float("nan")
         return float(np.sqrt(max(self.train_mse, 0.0)))
 
     @property
@@ -181,7 +191,7 @@ def _finish(m: Moments, active, sd, v, iterations: int) -> LinearFit:
     w[active] = v / sd
     intercept = m.y_mean - float(m.mean @ w)
     mse = m.var_y - 2.0 * float(w @ m.cov_xy) + float(w @ m.cov @ w)
-    return LinearFit(w, intercept, iterations, max(mse, 0.0), m)
+    return LinearFit(w, intercept, iterations, mse if np.isnan(mse) else max(mse, 0.0), m)
 
 
 def solve(m: Moments, penalty: float = 0.0) -> LinearFit:
@@ -235,7 +245,7 @@ def held_out_rmse(test: Moments, fit: LinearFit) -> float:
     w = fit.coefficients
     bias = test.y_mean - fit.intercept - float(test.mean @ w)
     mse = test.var_y + bias * bias - 2.0 * float(w @ test.cov_xy) + float(w @ test.cov @ w)
-    return float(np.sqrt(max(mse, 0.0)))
+    return float("nan") if np.isnan(mse) else float(np.sqrt(max(mse, 0.0)))
 
 
 def coefficient_table(spark: SparkSession, names: Sequence[str], fit: LinearFit) -> DataFrame:

@@ -447,12 +447,21 @@ def variant_comparison(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     sq = err * err
     is_train = F.col("side") == TRAIN
     is_test = F.col("side") == TEST
-    return union.groupBy("variant").agg(
+    errors = union.groupBy("variant").agg(
         F.count(F.when(is_train, 1)).alias("n_train"),
         F.count(F.when(is_test, 1)).alias("n_test"),
         F.sqrt(F.avg(F.when(is_train, sq))).alias("train_rmse"),
         F.sqrt(F.avg(F.when(is_test, sq))).alias("test_rmse"),
     )
+    # A variant without kept rows still gets its row, with zero counts.
+    names = raw.sparkSession.createDataFrame([(v,) for v in VARIANTS], "variant string")
+    return names.join(errors, "variant", "left").select(
+        "variant",
+        F.coalesce("n_train", F.lit(0)).cast("bigint").alias("n_train"),
+        F.coalesce("n_test", F.lit(0)).cast("bigint").alias("n_test"),
+        "train_rmse",
+        "test_rmse",
+    )
 
 
 def all_feature_vectors(raw: DataFrame) -> DataFrame:
@@ -463,6 +472,11 @@ def all_feature_vectors(raw: DataFrame) -> DataFrame:
     )
 
 
+def _number(x: float) -> float | None:
+    """NaN (no rows to fit) becomes NULL in result rows."""
+    return None if x is None or x != x else float(x)
+
+
 def _all_rows_fit(raw: DataFrame, fields: Sequence[str], penalty: float = 0.0):
     prepared = prepare(raw.sparkSession, raw)
     kept = prepared.kept(fields)
@@ -494,7 +508,7 @@ def baseline_residuals(raw: DataFrame) -> DataFrame:
 
 def training_summary(spark: SparkSession, raw: DataFrame) -> DataFrame:
     _, _, fit = _all_rows_fit(raw, NUMERIC_FIELDS)
-    row = (int(fit.moments.n), fit.train_rmse, float(fit.r2), int(fit.iterations))
+    row = (int(fit.moments.n), _number(fit.train_rmse), _number(fit.r2), int(fit.iterations))
     return spark.createDataFrame([row], "n_rows bigint, train_rmse double, r2 double, iterations int")
 
 
@@ -507,7 +521,7 @@ def one_hot_moments(spark: SparkSession, raw: DataFrame) -> regression.Moments:
 def one_hot_iterative(spark: SparkSession, raw: DataFrame, max_iter: int = 1000) -> DataFrame:
     moments = one_hot_moments(spark, raw)
     fit = regression.solve_iterative(moments, max_iter=max_iter)
-    row = (int(moments.n), fit.train_rmse, int(fit.iterations))
+    row = (int(moments.n), _number(fit.train_rmse), int(fit.iterations))
     return spark.createDataFrame([row], "n_rows bigint, train_rmse double, iterations int")
 
 

@@ -91,3 +91,15 @@ def test_large_dictionary_path_matches_literal_path(raw):
     joined = frames.rows_of_spark(houses._one_hot_positions_joined(raw))
     assert not frames.diff(literal, joined)
     assert houses.fit_levels(raw, houses.CATEGORICAL_FIELDS, max_levels=10) is None
+
+
+def test_models_without_kept_rows(spark, odd):
+    # In the odd table no row has all 27 numbers, the label and all 52 categories.
+    raw = houses.read_houses(spark, odd)
+    assert houses.all_feature_vectors(raw).count() == 0
+    fit = houses.one_hot_iterative(spark, raw).first()
+    assert fit["n_rows"] == 0 and fit["train_rmse"] is None
+    cmp = {r["variant"]: r for r in houses.variant_comparison(raw).collect()}
+    assert set(cmp) == set(houses.VARIANTS)
+    assert cmp["one_hot"]["n_train"] == 0 and cmp["one_hot"]["train_rmse"] is None
+    assert cmp["baseline"]["n_train"] > 0

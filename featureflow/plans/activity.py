@@ -327,29 +327,36 @@ def stream_counts_by_gender(
     lateness: str = COUNT_LATENESS,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Rows per (hour window, profile gender); a row counts once per matching profile."""
+    """Rows per (hour window, profile gender); a row counts once per matching profile.
+
+    The stream keeps one counter per (hour, user) - aggregated before any join, so
+    raw rows never meet the profile table. The final step joins the latest counters
+    to the static profiles and sums them per gender: a user with two matching
+    profiles contributes its count to each.
+    """
     stream = interaction_stream(spark, interactions_folder).where(
         F.col("event_time").isNotNull() & F.col("user_id").isNotNull()
     )
-    prof = broadcast_if_small(keyed_profiles(profiles).select("profile_user_id", "gender"))
-    joined = stream.join(prof, stream["user_id"] == prof["profile_user_id"])
-    counts = (
-        joined.withWatermark("event_time", lateness)
-        .groupBy(tumbling("event_time", HOUR).alias("window"), "gender")
-        .agg(F.count(F.lit(1)).alias("count"))
+    per_user = (
+        stream.withWatermark("event_time", lateness)
+        .groupBy(tumbling("event_time", HOUR).alias("window"), "user_id")
+        .agg(F.count(F.lit(1)).alias("rows"))
         .select(
             F.col("window.start").alias("window_start"),
             F.col("window.end").alias("window_end"),
-            "gender",
-            "count",
+            "user_id",
+            "rows",
         )
     )
     log = BatchLog(f"{out_dir}/emitted")
     with state_partitions(spark, partitions):
-        log.run(counts, f"{out_dir}/checkpoint", output_mode="update")
-    return log.latest(spark, counts.schema, ["window_start", "gender"]).select(
-        "window_start", "window_end", "gender", "count"
-    )
+        log.run(per_user, f"{out_dir}/checkpoint", output_mode="update")
+    counters = log.latest(spark, per_user.schema, ["window_start", "user_id"])
+    prof = keyed_profiles(profiles).select("profile_user_id", "gender")
+    joined = counters.join(prof, counters["user_id"] == prof["profile_user_id"])
+    return joined.groupBy("window_start", "gender").agg(
+        F.first("window_end").alias("window_end"), F.sum("rows").cast("bigint").alias("count")
+    ).select("window_start", "window_end", "gender", "count")
 
 
 def stream_video_user_counts(

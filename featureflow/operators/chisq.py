@@ -79,12 +79,7 @@ def chi_square_statistics(df: DataFrame, fields: Sequence[str], label: str) -> D
     ``df`` holds complete rows (no NULL in the fields or the label); every distinct
     value of a field and of the label is a category.
     """
-    long = df.select(
-        F.col(label).alias("_y"),
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).alias("value")) for f in fields])
-        ).alias("cell"),
-    ).select("cell.feature", "cell.value", "_y")
+    long = df.select(F.col(label).alias("_y"), *fields).unpivot(["_y"], list(fields), "feature", "value")
     cells = long.groupBy("feature", "value", "_y").agg(F.count(F.lit(1)).alias("o"))
     row_totals = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
     col_totals = df.groupBy(F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("c"))

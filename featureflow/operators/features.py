@@ -79,20 +79,13 @@ def min_max_scaled(col: Column | str, r: Range) -> Column:
 def level_counts(df: DataFrame, fields: Sequence[str]) -> DataFrame:
     """``field, level, frequency`` over all rows; NULL cells are not levels.
 
-    The unpivot fans each row out once per field, and the partial aggregation before
+    The unpivot (one Expand, no per-row arrays) fans each row out once per field,
+    and the partial aggregation before
     the shuffle folds that back to one row per distinct level per task, so a level
     held by a third of all rows costs no more than any other.
     """
-    long = df.select(
-        F.explode(
-            F.array(
-                *[
-                    F.struct(F.lit(f).alias("field"), F.col(f).cast("string").alias("level"))
-                    for f in fields
-                ]
-            )
-        ).alias("cell")
-    ).select("cell.field", "cell.level")
+    texts = df.select(*[F.col(f).cast("string").alias(f) for f in fields])
+    long = texts.unpivot([], list(fields), "field", "level")
     return (
         long.where(F.col("level").isNotNull())
         .groupBy("field", "level")

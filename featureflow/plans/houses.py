@@ -99,11 +99,7 @@ def column_quality(raw: DataFrame) -> DataFrame:
     """Per column other than id: rows, NULLs, 'NA' markers, unreadable numbers, distincts."""
     cols = [c for c in raw.columns if c != "id"]
     numeric_like = [*NUMERIC_FIELDS, LABEL]
-    long = raw.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])
-        ).alias("cell")
-    ).select("cell.column_name", "cell.value")
+    long = raw.select(*cols).unpivot([], cols, "column_name", "value")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("cnt"))
     v = F.col("value")
     unreadable = v.isNotNull() & ~is_na_marker(v) & lenient_int(v).isNull()

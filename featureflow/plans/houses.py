@@ -140,15 +140,13 @@ def scaled_features(raw: DataFrame) -> DataFrame:
     kept = complete_rows(typed(raw), NUMERIC_FIELDS)
     ranges = fit_ranges(kept, NUMERIC_FIELDS)
     cells = [
-        F.struct(
-            F.lit(f).alias("feature"),
-            F.col(f).alias("value"),
-            min_max_scaled(f, ranges[f]).alias("scaled"),
-        )
+        F.struct(F.col(f).alias("value"), min_max_scaled(f, ranges[f]).cast("double").alias("scaled")).alias(f)
         for f in NUMERIC_FIELDS
     ]
-    return kept.select("id", F.explode(F.array(*cells)).alias("c")).select(
-        "id", "c.feature", "c.value", "c.scaled"
+    return (
+        kept.select("id", *cells)
+        .unpivot(["id"], list(NUMERIC_FIELDS), "feature", "c")
+        .select("id", "feature", "c.value", "c.scaled")
     )
 
 
@@ -166,19 +164,22 @@ def one_hot_positions(raw: DataFrame) -> DataFrame:
     levels = fit_levels(raw, CATEGORICAL_FIELDS)
     if levels is None:
         return _one_hot_positions_joined(raw)
+    encoded = [f for f in CATEGORICAL_FIELDS if levels[f].width > 0]
     cells = [
         F.struct(
-            F.lit(f).alias("field"),
             levels[f].index_of(f).cast("int").alias("level_index"),
-            F.lit(levels[f].width).alias("width"),
-        )
-        for f in CATEGORICAL_FIELDS
-        if levels[f].width > 0
+            F.lit(levels[f].width).cast("int").alias("width"),
+        ).alias(f)
+        for f in encoded
     ]
-    rows = raw.select("id", F.explode(F.array(*cells)).alias("c")).where(F.col("c.level_index").isNotNull())
+    rows = (
+        raw.select("id", *cells)
+        .unpivot(["id"], encoded, "field", "c")
+        .where(F.col("c.level_index").isNotNull())
+    )
     return rows.select(
         "id",
-        "c.field",
+        "field",
         "c.level_index",
         "c.width",
         F.when(F.col("c.level_index") < F.col("c.width"), F.col("c.level_index")).alias("hot_position"),

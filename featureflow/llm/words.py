@@ -18,7 +18,7 @@ _SHIFT = np.uint64(32)
 
 
 class _Keys(dict):
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, word: bytes | str) -> int:
         if len(self) >= REMEMBERED:
             self.clear()
         key = self[word] = xxhash.xxh3_64_intdigest(word)
@@ -28,7 +28,7 @@ class _Keys(dict):
 _keys = _Keys()
 
 
-def word_keys(words: list[bytes]) -> np.ndarray:
+def word_keys(words: list[bytes] | list[str]) -> np.ndarray:
     """The 64-bit key of each word."""
     return np.fromiter(map(_keys.__getitem__, words), np.uint64, len(words))
 

@@ -4,10 +4,10 @@ A record file is a row of frames, each
 
     length of the payload        unsigned 64 bit
     masked CRC-32 of the length  unsigned 32 bit
-    payload                      doc_id (signed 64 bit), then ids (unsigned 32 bit each)
+    payload                      doc_id (signed 64 bit), bytes per id (one byte), then the ids
     masked CRC-32 of the payload unsigned 32 bit
 
-all little-endian. A mask turns the checksum by 15 bits and adds a constant, so that data
+all little-endian. Ids take two bytes each where all of a document's fit, else four. A mask turns the checksum by 15 bits and adds a constant, so that data
 which itself holds checksums is still checked well. The index, a Parquet table, says in which
 file and at which byte each document's frame starts, so sequences can be read in any order.
 
@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -37,7 +38,6 @@ END_ID = 0
 #: Neighbouring frames are read together up to this size.
 READ_BYTES = 4 << 20
 _MASK = 0xA282EAD8
-_ID_BYTES = 8
 
 
 def masked_crc(data: bytes) -> int:
@@ -61,6 +61,21 @@ def unframe(data: bytes) -> bytes:
     return payload
 
 
+def packed(doc_id: int, ids: bytes) -> bytes:
+    """The payload for a document's ids, given as unsigned 32-bit integers."""
+    wide = np.frombuffer(ids, "<u4")
+    width = 2 if wide.max(initial=0) < 1 << 16 else 4
+    data = wide.astype("<u2").tobytes() if width == 2 else ids
+    return struct.pack("<qB", doc_id, width) + data
+
+
+def unpacked(payload: bytes) -> tuple[int, bytes]:
+    """The document's id and its ids as unsigned 32-bit integers."""
+    doc_id, width = struct.unpack_from("<qB", payload)
+    data = payload[9:]
+    return doc_id, np.frombuffer(data, "<u2").astype("<u4").tobytes() if width == 2 else data
+
+
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Writes every document's ids, each closed by ``end_id``, and returns the index.
 
@@ -80,7 +95,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
                 doc_ids, rows = batch.column(0).to_pylist(), []
                 ids_of = encode(text.as_py() for text in batch.column(1))
                 for doc_id, ids in zip(doc_ids, ids_of, strict=True):
-                    data = frame(doc_id.to_bytes(_ID_BYTES, "little", signed=True) + ids + end)
+                    data = frame(packed(doc_id, ids + end))
                     file.write(data)
                     rows.append((at, len(data), len(ids) // 4 + 1))
                     at += len(data)
@@ -136,10 +151,10 @@ def read_token_files(index: DataFrame, folder: str) -> DataFrame:
                 data, ids = file.read_at(end - first["offset"], first["offset"]), []
                 for row in rows[done:until]:
                     at = row["offset"] - first["offset"]
-                    payload = unframe(data[at : at + row["bytes"]])
-                    if int.from_bytes(payload[:_ID_BYTES], "little", signed=True) != row["doc_id"]:
+                    doc_id, found = unpacked(unframe(data[at : at + row["bytes"]]))
+                    if doc_id != row["doc_id"]:
                         raise ValueError("index and records differ")
-                    ids.append(payload[_ID_BYTES:])
+                    ids.append(found)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.slice(done, until - done).columns, pa.array(ids, pa.binary())],
                     names=[*batch.schema.names, "ids"],
@@ -161,7 +176,7 @@ def token_file_digest(spark: SparkSession, tables: str) -> DataFrame:
         "doc_id",
         (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.crc32("ids").alias("ids_crc32"),
-    )
+    ).checkpoint()  # the sums below need it twice; the files are read once
     return running_total(found, "all", F.col("part"), ["doc_id"], "n_tokens", "start").select(
         "doc_id", "start", "n_tokens", "ids_crc32"
     )

@@ -13,8 +13,11 @@ import re
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-#: Words that one Python worker remembers; when full, it forgets them and goes on.
-REMEMBERED = 400_000
+import numpy as np
+
+#: Words that one Python worker remembers, some 200 bytes each; when full, it keeps only
+#: those it is just using.
+REMEMBERED = 1_500_000
 #: Characters that are split into words at a time.
 GROUP_CHARS = 1_000_000
 
@@ -43,13 +46,12 @@ class Encoder:
     def _learn(self, words: set[str]) -> None:
         new = words - self._ids.keys()
         if len(self._ids) + len(new) > REMEMBERED:
-            self._ids.clear()
-            new = words
+            self._ids = {word: self._ids[word] for word in words - new}
         todo = list(new)
         for word, found in zip(
             todo, self._tokenizer.encode_batch_fast(todo, add_special_tokens=False), strict=True
         ):
-            self._ids[word] = b"".join(i.to_bytes(4, "little") for i in found.ids)
+            self._ids[word] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; None counts as empty."""

@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 Verify = Callable[[DataFrame], DataFrame]
 Admits = Callable[[Column, Column], Column]
 
+#: Rounds in which buckets are compared with a leader only.
+ROUNDS = 2
+
 
 def components(links: DataFrame) -> DataFrame:
     """(id, component) for every linked id; the component is its smallest id.
@@ -55,57 +58,69 @@ def components(links: DataFrame) -> DataFrame:
         ).checkpoint()
 
 
-def linked_groups(buckets: DataFrame, admits: Admits, verify: Verify) -> DataFrame:
-    """(id, component) for the items of ``buckets`` that verified links join with others.
-
-    ``buckets`` has key, id (integers) and info, a struct; ``admits`` says from two infos
-    whether a pair may be similar. ``verify`` takes pairs (a, b), a < b, each once, and
-    returns those that are similar.
-    """
+def shared_buckets(buckets: DataFrame) -> DataFrame:
+    """The rows of (key, id, info) whose bucket holds two items or more, checkpointed."""
     around = Window.partitionBy("key")
-    shared = (
-        buckets.withColumn("leader", F.min(F.struct("id", "info")).over(around))
+    return (
+        buckets.withColumn("first", F.min("id").over(around))
         .withColumn("last", F.max("id").over(around))
-        .where("leader.id < last")
-        .drop("last")
-        .checkpoint()
-    )
-    near = (
-        shared.where((F.col("leader.id") < F.col("id")) & admits(F.col("leader.info"), F.col("info")))
-        .select(F.col("leader.id").alias("a"), F.col("id").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    links = verify(near).select("a", "b").checkpoint()
-    groups = components(links)
-
-    grouped = (
-        shared.drop("leader")
-        .join(groups, "id", "left")
-        .withColumn("component", F.coalesce("component", "id"))
-    )
-    apart = (
-        grouped.groupBy("key", "component")
-        .agg(F.count("*").alias("items"))
-        .withColumn("first", F.min("component").over(around))
-        .withColumn("last", F.max("component").over(around))
         .where("first < last")
-        .select("key", "component")
+        .select("key", "id", "info")
         .checkpoint()
     )
-    parts = apart.join(apart.select("key", F.col("component").alias("other")), "key").where("component < other")
-    one = grouped.select("key", "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
-    two = grouped.select("key", F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info"))
-    rest = (
+
+
+def linked_groups(shared: DataFrame, admits: Admits, verify: Verify) -> DataFrame:
+    """(id, component) for the items that verified links join with others.
+
+    ``shared`` has key, id and info, all integers; ``admits`` says from two infos whether a
+    pair may be similar. ``verify`` takes pairs (a, b), a < b, and returns those that are
+    similar; it sees each pair once. Leaders change from round to round; after ROUNDS, or when
+    a round links nothing, the pairs still apart are compared one by one.
+    """
+    around = Window.partitionBy("key")
+    links = tried = shared.sparkSession.createDataFrame([], "a long, b long")
+    apart = shared.withColumn("component", F.col("id"))
+
+    def verified(pairs: DataFrame) -> DataFrame:
+        nonlocal links, tried
+        pairs = pairs.distinct().join(tried, ["a", "b"], "left_anti").checkpoint()
+        found = verify(pairs).select("a", "b").checkpoint()
+        links, tried = links.union(found), tried.union(pairs)
+        return found
+
+    for turn in range(ROUNDS):
+        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "info", "component")).over(around)
+        pairs = (
+            apart.withColumn("leader", leader)
+            .where(F.col("component") != F.col("leader.component"))
+            .where(admits(F.col("leader.info"), F.col("info")))
+            .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
+        )
+        if verified(pairs).isEmpty():
+            break
+        apart = (
+            apart.drop("component")
+            .join(components(links), "id", "left")
+            .withColumn("component", F.coalesce("component", "id"))
+            .withColumn("first", F.min("component").over(around))
+            .withColumn("last", F.max("component").over(around))
+            .where("first < last")
+            .drop("first", "last")
+            .checkpoint()
+        )
+
+    parts = apart.select("key", "component").distinct()
+    parts = parts.join(parts.select("key", F.col("component").alias("other")), "key").where("component < other")
+    one = apart.select("key", "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
+    two = apart.select("key", F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info"))
+    verified(
         parts.join(one, ["key", "component"])
         .join(two, ["key", "other"])
         .where(admits(F.col("x_info"), F.col("y_info")))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
-        .distinct()
-        .join(near, ["a", "b"], "left_anti")
-        .checkpoint()
     )
-    return components(links.union(verify(rest).select("a", "b")))
+    return components(links)
 
 
 #: Bits of the map that stands for a set of keys; as a broadcast, 1 MB whatever the set.

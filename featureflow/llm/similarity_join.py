@@ -21,18 +21,20 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from featureflow.llm.linking import linked_groups, only_wanted
+from featureflow.llm.linking import linked_groups, only_wanted, shared_buckets
 from featureflow.llm.words import window_keys, word_keys
 
 SHINGLE_WORDS = 4
 #: Least overlap in percent: 100 * shared >= PERCENT * union.
 PERCENT = 85
 
-#: Counters of how frequent shingles are; 4 MB in all, moved in chunks.
-_COUNTERS, _CHUNK = 1 << 20, 1 << 12
+#: Counters of how frequent shingles are; 32 MB in all, moved in packed chunks.
+_COUNTERS, _CHUNK = 1 << 24, 1 << 18
+_MOST = np.iinfo(np.uint16).max
 #: Ranges of shingle keys that the suffix filter compares.
 _RANGES = 32
 #: Sets that a task remembers to pass over their repeats.
@@ -55,7 +57,7 @@ def _item(shingles: np.ndarray) -> int:
 
 
 def _counter(shingles: np.ndarray) -> np.ndarray:
-    return (shingles >> np.uint64(44)).astype(np.int64)
+    return (shingles >> np.uint64(40)).astype(np.int64)
 
 
 def _described(docs: DataFrame, words: int) -> DataFrame:
@@ -90,24 +92,27 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         for batch in batches:
             for text in batch.column(1):
                 np.add.at(counts, _counter(shingle_set(text.as_py(), words)), np.uint32(1))
-        chunks = counts.reshape(-1, _CHUNK)
-        used = np.flatnonzero(chunks.any(axis=1))
+        chunks = np.minimum(counts, _MOST).astype(np.uint16).reshape(-1, _CHUNK)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(used, pa.int32()), pa.array([chunks[i].tobytes() for i in used], pa.binary())],
+            [pa.array(range(len(chunks)), pa.int32()),
+             pa.array([zstandard.compress(c.tobytes(), 1) for c in chunks], pa.binary())],
             names=["chunk", "counts"],
         )
 
+    def unpacked(counts: bytes) -> np.ndarray:
+        return np.frombuffer(zstandard.decompress(counts), np.uint16)
+
     def add(rows: pd.DataFrame) -> pd.DataFrame:
-        total = np.zeros(_CHUNK, np.uint64)
+        total = np.zeros(_CHUNK, np.uint32)
         for counts in rows["counts"]:
-            total += np.frombuffer(counts, np.uint32)
-        total = np.minimum(total, np.iinfo(np.uint32).max).astype(np.uint32)
-        return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [total.tobytes()]})
+            total = np.minimum(total + unpacked(counts), _MOST)
+        packed = zstandard.compress(total.astype(np.uint16).tobytes(), 1)
+        return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [packed]})
 
     schema = "chunk int, counts binary"
-    total = np.zeros((_COUNTERS // _CHUNK, _CHUNK), np.uint32)
+    total = np.zeros((_COUNTERS // _CHUNK, _CHUNK), np.uint16)
     for row in _texts(docs).mapInArrow(count, schema).groupBy("chunk").applyInPandas(add, schema).collect():
-        total[row.chunk] = np.frombuffer(row.counts, np.uint32)
+        total[row.chunk] = unpacked(row.counts)
     return total.reshape(-1)
 
 
@@ -117,7 +122,7 @@ def _least(size: int, percent: int) -> int:
 
 
 def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """(key, id, info): each set's rarest shingles with the set's size and their position."""
+    """(key, id, info): each set's rarest shingles with the set's size and position, packed."""
     frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +151,7 @@ def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 )
 
     found = _texts(docs).mapInArrow(cut, "key long, id long, size int, place int")
-    return found.select("key", "id", F.struct("size", "place").alias("info"))
+    return found.select("key", "id", (F.shiftleft(F.col("size").cast("long"), 32) + F.col("place")).alias("info"))
 
 
 def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
@@ -165,9 +170,12 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         return (a_size + b_size) * percent / (100 + percent)
 
     def admits(a: Column, b: Column) -> Column:
-        small, large = F.least(a["size"], b["size"]), F.greatest(a["size"], b["size"])
-        after = F.least(a["size"] - a["place"], b["size"] - b["place"])
-        return (small * 100 >= large * percent) & (after >= needed(a["size"], b["size"]) - 1e-6)
+        (a_size, a_place), (b_size, b_place) = [
+            (F.shiftright(info, 32), info.bitwiseAND(F.lit(0xFFFFFFFF))) for info in (a, b)
+        ]
+        small, large = F.least(a_size, b_size), F.greatest(a_size, b_size)
+        after = F.least(a_size - a_place, b_size - b_place)
+        return (small * 100 >= large * percent) & (after >= needed(a_size, b_size) - 1e-6)
 
     def shingles(texts: DataFrame) -> DataFrame:
         def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -206,7 +214,7 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
             .select("a", "b")
         )
 
-    groups = linked_groups(_prefixes(docs, words, percent), admits, verify)
+    groups = linked_groups(shared_buckets(_prefixes(docs, words, percent)), admits, verify)
     grouped = items.select("item", "doc_id").join(groups.withColumnRenamed("id", "item"), "item", "left").select(
         "item", "doc_id", F.coalesce("component", "item").alias("component")
     )

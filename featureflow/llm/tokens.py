@@ -10,11 +10,10 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
-import numpy as np
-
 #: Words that one Python worker remembers, some 200 bytes each; when full, it keeps only
 #: those it is just using.
 REMEMBERED = 1_500_000
@@ -51,7 +50,7 @@ class Encoder:
         for word, found in zip(
             todo, self._tokenizer.encode_batch_fast(todo, add_special_tokens=False), strict=True
         ):
-            self._ids[word] = np.array(found.ids, "<u4").tobytes()
+            self._ids[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; None counts as empty."""

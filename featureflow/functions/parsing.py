@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Sign and digits, then an optional fraction: group 1 is the integer part.
-INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]+)?$"
+INTEGER_TEXT = r"^([+-]?[0-9]+)([.][0-9]+)?\z"
 
 _WIDTH_TYPES = {32: "int", 64: "bigint"}
 

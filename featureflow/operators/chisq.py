@@ -43,6 +43,8 @@ def upper_gamma_q(a: float, x: float) -> float:
             total += term
             if abs(term) < abs(total) * _EPS:
                 break
+        else:
+            raise ArithmeticError(f"the series for Q({a}, {x}) did not converge")
         return max(0.0, 1.0 - total * math.exp(_log_prefactor(a, x)))
     tiny = 1e-300
     b = x + 1.0 - a
@@ -61,6 +63,8 @@ def upper_gamma_q(a: float, x: float) -> float:
         h *= delta
         if abs(delta - 1.0) < _EPS:
             break
+    else:
+        raise ArithmeticError(f"the fraction for Q({a}, {x}) did not converge")
     return min(1.0, math.exp(_log_prefactor(a, x)) * h)
 
 

@@ -63,3 +63,12 @@ def test_one_hot_block_drops_last_level(spark):
     assert levels.levels == ("c", "NA", "a", "b") and levels.width == 3
     got = {r[0]: r[1] for r in df.select("f", levels.block()).collect()}
     assert got == {"c": [1.0, 0.0, 0.0], "NA": [0.0, 1.0, 0.0], "a": [0.0, 0.0, 1.0], "b": [0.0, 0.0, 0.0]}
+
+
+def test_a_number_before_a_line_break_is_no_number(spark):
+    from featureflow.functions.parsing import integer_part_text
+
+    # Made-up cells: spaces around a number are trimmed, a line break isn't.
+    cells = spark.createDataFrame([("42",), (" 42 ",), ("42\n",)], "cell string")
+    found = [r[0] for r in cells.select(integer_part_text("cell")).collect()]
+    assert found[:2] == ["42", "42"] and not found[2]

@@ -2,8 +2,8 @@
 
 Items that may be similar share a bucket. Joining every pair within a bucket grows with the
 square of its size, so each item is first compared with its bucket's leader only. What that
-joins needs no further look; then the pairs that still lie in different groups are compared,
-all of them. The groups are the same as if every pair had been compared.
+joins needs no further look; then the pairs that still lie in different groups and may be
+similar are compared, all of them. The groups are the same as if every pair had been compared.
 """
 
 from __future__ import annotations
@@ -70,15 +70,29 @@ def shared_buckets(buckets: DataFrame) -> DataFrame:
     )
 
 
+def _around(rows: DataFrame, keys: list[str], *found: Column) -> DataFrame:
+    """``rows`` with aggregates over all rows of the same keys; large groups stay spread out."""
+    return rows.join(rows.groupBy(*keys).agg(*found), keys)
+
+
+def _several(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows whose group holds two components or more."""
+    ends = F.min("component").alias("first"), F.max("component").alias("last")
+    return _around(rows, keys, *ends).where("first < last").drop("first", "last")
+
+
 def linked_groups(shared: DataFrame, admits: Admits, verify: Verify) -> DataFrame:
     """(id, component) for the items that verified links join with others.
 
-    ``shared`` has key, id and info, all integers; ``admits`` says from two infos whether a
-    pair may be similar. ``verify`` takes pairs (a, b), a < b, and returns those that are
-    similar; it sees each pair once. Leaders change from round to round; after ROUNDS, or when
-    a round links nothing, the pairs still apart are compared one by one.
+    ``shared`` has key, id and info, all integers. The high half of info is the item's kind,
+    the low half its rank in the bucket. ``admits`` says from two infos whether a pair may be
+    similar; a lower rank never admits less. ``verify`` takes pairs (a, b), a < b, and returns
+    those that are similar; it sees each pair once.
+
+    An item of the lowest rank leads its bucket. After ROUNDS, or when a round links nothing,
+    the items still apart are compared one by one, but for those that no kind in their bucket
+    admits even at its lowest rank.
     """
-    around = Window.partitionBy("key")
     links = tried = shared.sparkSession.createDataFrame([], "a long, b long")
     apart = shared.withColumn("component", F.col("id"))
 
@@ -90,33 +104,37 @@ def linked_groups(shared: DataFrame, admits: Admits, verify: Verify) -> DataFram
         return found
 
     for turn in range(ROUNDS):
-        leader = F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id", "info", "component")).over(around)
+        rank = F.col("info").bitwiseAND(F.lit(0xFFFFFFFF))
+        leader = F.min(F.struct(rank, F.xxhash64("id", F.lit(turn)), "id", "info", "component")).alias("leader")
         pairs = (
-            apart.withColumn("leader", leader)
+            _around(apart, ["key"], leader)
             .where(F.col("component") != F.col("leader.component"))
             .where(admits(F.col("leader.info"), F.col("info")))
             .select(F.least("id", "leader.id").alias("a"), F.greatest("id", "leader.id").alias("b"))
         )
         if verified(pairs).isEmpty():
             break
-        apart = (
-            apart.drop("component")
-            .join(components(links), "id", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .withColumn("first", F.min("component").over(around))
-            .withColumn("last", F.max("component").over(around))
-            .where("first < last")
-            .drop("first", "last")
-            .checkpoint()
-        )
-
-    parts = apart.select("key", "component").distinct()
-    parts = parts.join(parts.select("key", F.col("component").alias("other")), "key").where("component < other")
-    one = apart.select("key", "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
-    two = apart.select("key", F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info"))
+        placed = apart.drop("component").join(components(links), "id", "left")
+        apart = _several(placed.withColumn("component", F.coalesce("component", "id")), ["key"]).checkpoint()
+
+    kinds = apart.groupBy("key", F.shiftright("info", 32).alias("partner")).agg(F.min("info").alias("best"))
+    kind = F.shiftright("info", 32)
+    bucket = ["key", "small", "large"]
+    able = _several(
+        apart.join(kinds, "key")
+        .where(admits(F.col("info"), F.col("best")))
+        .withColumn("small", F.least(kind, "partner"))
+        .withColumn("large", F.greatest(kind, "partner"))
+        .select(*bucket, "id", "info", "component"),
+        bucket,
+    ).checkpoint()
+    parts = able.select(*bucket, "component").distinct()
+    parts = parts.join(parts.withColumnRenamed("component", "other"), bucket).where("component < other")
+    one = able.select(*bucket, "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
+    two = able.select(*bucket, F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info"))
     verified(
-        parts.join(one, ["key", "component"])
-        .join(two, ["key", "other"])
+        parts.join(one, [*bucket, "component"])
+        .join(two, [*bucket, "other"])
         .where(admits(F.col("x_info"), F.col("y_info")))
         .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
     )

@@ -60,44 +60,48 @@ def _counter(shingles: np.ndarray) -> np.ndarray:
     return (shingles >> np.uint64(40)).astype(np.int64)
 
 
+def _texts(docs: DataFrame) -> DataFrame:
+    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+
+
 def _described(docs: DataFrame, words: int) -> DataFrame:
-    """(doc_id, item, size, spread): each document's set, its size and shingles per range."""
+    """Each document's set and, in further rows, how frequent shingles are; one pass over the texts.
+
+    (doc_id, item, size, spread) has a set's id, its size and its shingles per range of keys.
+    (chunk, counts) has a task's counters, packed; chunk is null in rows of documents.
+    """
+    schema = pa.schema(
+        [("doc_id", pa.int64()), ("item", pa.int64()), ("size", pa.int64()), ("spread", pa.list_(pa.int32())),
+         ("chunk", pa.int32()), ("counts", pa.binary())]
+    )
+
+    def rows(**columns: list) -> pa.RecordBatch:
+        n = len(next(iter(columns.values())))
+        return pa.RecordBatch.from_arrays(
+            [pa.array(columns.get(field.name, [None] * n), field.type) for field in schema], schema=schema
+        )
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(_COUNTERS, np.uint32)
         for batch in batches:
             items, sizes, spreads = [], [], []
             for text in batch.column(1):
                 shingles = shingle_set(text.as_py(), words)
+                np.add.at(counts, _counter(shingles), np.uint32(1))
                 items.append(_item(shingles) if len(shingles) else None)
                 sizes.append(len(shingles))
                 spreads.append(np.bincount((shingles >> np.uint64(59)).astype(np.int64), minlength=_RANGES))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(items, pa.int64()), pa.array(sizes, pa.int64()),
-                 pa.array(spreads, pa.list_(pa.int32()))],
-                names=["doc_id", "item", "size", "spread"],
-            )
-
-    return _texts(docs).mapInArrow(describe, "doc_id long, item long, size long, spread array<int>")
-
-
-def _texts(docs: DataFrame) -> DataFrame:
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
+            yield rows(doc_id=batch.column(0).to_pylist(), item=items, size=sizes, spread=spreads)
+        chunks = np.minimum(counts, _MOST).astype(np.uint16).reshape(-1, _CHUNK)
+        yield rows(chunk=list(range(len(chunks))), counts=[zstandard.compress(c.tobytes(), 1) for c in chunks])
 
+    return _texts(docs).mapInArrow(
+        describe, "doc_id long, item long, size long, spread array<int>, chunk int, counts binary"
+    )
 
-def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
-    """The counters, summed over all documents."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(_COUNTERS, np.uint32)
-        for batch in batches:
-            for text in batch.column(1):
-                np.add.at(counts, _counter(shingle_set(text.as_py(), words)), np.uint32(1))
-        chunks = np.minimum(counts, _MOST).astype(np.uint16).reshape(-1, _CHUNK)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(range(len(chunks)), pa.int32()),
-             pa.array([zstandard.compress(c.tobytes(), 1) for c in chunks], pa.binary())],
-            names=["chunk", "counts"],
-        )
+def _frequencies(described: DataFrame) -> np.ndarray:
+    """The counters of all tasks, summed."""
 
     def unpacked(counts: bytes) -> np.ndarray:
         return np.frombuffer(zstandard.decompress(counts), np.uint16)
@@ -109,9 +113,9 @@ def _frequencies(docs: DataFrame, words: int) -> np.ndarray:
         packed = zstandard.compress(total.astype(np.uint16).tobytes(), 1)
         return pd.DataFrame({"chunk": rows["chunk"][:1], "counts": [packed]})
 
-    schema = "chunk int, counts binary"
+    counted = described.where("chunk is not null").select("chunk", "counts")
     total = np.zeros((_COUNTERS // _CHUNK, _CHUNK), np.uint16)
-    for row in _texts(docs).mapInArrow(count, schema).groupBy("chunk").applyInPandas(add, schema).collect():
+    for row in counted.groupBy("chunk").applyInPandas(add, "chunk int, counts binary").collect():
         total[row.chunk] = unpacked(row.counts)
     return total.reshape(-1)
 
@@ -121,9 +125,9 @@ def _least(size: int, percent: int) -> int:
     return (size * percent + 99) // 100
 
 
-def _prefixes(docs: DataFrame, words: int, percent: int) -> DataFrame:
+def _prefixes(docs: DataFrame, counts: np.ndarray, words: int, percent: int) -> DataFrame:
     """(key, id, info): each set's rarest shingles with the set's size and position, packed."""
-    frequencies = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, words))
+    frequencies = docs.sparkSession.sparkContext.broadcast(counts)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
@@ -161,7 +165,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     Null and empty texts are linked with nothing. Rows that share a doc_id are described
     each on its own; a null doc_id stays null.
     """
-    described = _described(docs, words).checkpoint()
+    found = _described(docs, words).checkpoint()
+    described = found.where("chunk is null").drop("chunk", "counts")
     items = described.where("item is not null").groupBy("item").agg(
         F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("spread").alias("spread")
     ).checkpoint()
@@ -214,7 +219,8 @@ def similar_documents(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
             .select("a", "b")
         )
 
-    groups = linked_groups(shared_buckets(_prefixes(docs, words, percent)), admits, verify)
+    prefixes = _prefixes(docs, _frequencies(found), words, percent)
+    groups = linked_groups(shared_buckets(prefixes), admits, verify)
     grouped = items.select("item", "doc_id").join(groups.withColumnRenamed("id", "item"), "item", "left").select(
         "item", "doc_id", F.coalesce("component", "item").alias("component")
     )

@@ -10,7 +10,7 @@ from featureflow.functions.telemetry import (
     mem_pct,
 )
 from featureflow.functions.text import tokens
-from featureflow.functions.windows import tumbling, window_bounds
+from featureflow.functions.windows import tumbling
 
 __all__ = [
     "CPU_TOPIC",
@@ -24,5 +24,4 @@ __all__ = [
     "mem_pct",
     "tokens",
     "tumbling",
-    "window_bounds",
 ]

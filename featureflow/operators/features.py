@@ -147,36 +147,14 @@ class Levels:
         )
 
 
-# Most levels a dictionary may bring to the driver (a feature vector this wide is
-# already the limit of a driver-side solve).
-MAX_COLLECTED_LEVELS = 50_000
+def fit_levels(df: DataFrame, fields: Sequence[str]) -> dict[str, Levels]:
+    """The level dictionary of every field, for a model's feature vector.
 
-
-def fit_levels(
-    df: DataFrame, fields: Sequence[str], max_levels: int = MAX_COLLECTED_LEVELS
-) -> dict[str, Levels] | None:
-    """The level dictionary of every field, on the driver, or None when too large.
-
-    One aggregation pass; at most ``max_levels`` + 1 rows are collected (one per
-    distinct level), ordered here by descending frequency, then text in code-point
-    order - the order :func:`level_index` gives. Past the bound the caller uses the
-    distributed dictionary from :func:`level_index` instead.
+    One aggregation pass. A model has a coefficient for each level and solves for all of
+    them on the driver, so the dictionary is small against the model itself. Levels are in
+    the order that :func:`level_index` gives.
     """
-    rows = level_counts(df, fields).limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        return None
     found: dict[str, list[tuple[int, str]]] = {f: [] for f in fields}
-    for r in rows:
+    for r in level_counts(df, fields).collect():
         found[r["field"]].append((-r["frequency"], r["level"]))
     return {f: Levels(f, tuple(level for _, level in sorted(found[f]))) for f in fields}
-
-
-def require_levels(df: DataFrame, fields: Sequence[str]) -> dict[str, Levels]:
-    """The dictionary for a model's feature vector; refuses one too wide to solve."""
-    levels = fit_levels(df, fields)
-    if levels is None:
-        raise ValueError(
-            f"more than {MAX_COLLECTED_LEVELS} levels across {len(fields)} fields: "
-            "too wide for a one-hot feature vector"
-        )
-    return levels

@@ -52,9 +52,3 @@ def side_of(key: Column | str, seed: int = 42, train_fraction: float = 0.7) -> C
     """'train' for about ``train_fraction`` of keys, else 'test'."""
     cut = int(round(train_fraction * SPLIT_BUCKETS))
     return F.when(split_bucket(key, seed) < cut, F.lit(TRAIN)).otherwise(F.lit(TEST))
-
-
-def with_side(
-    df: DataFrame, key: str, seed: int = 42, train_fraction: float = 0.7, name: str = "side"
-) -> DataFrame:
-    return df.withColumn(name, side_of(key, seed, train_fraction))

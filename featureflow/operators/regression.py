@@ -48,12 +48,6 @@ class Layout:
     def size(self) -> int:
         return len(self.numeric) + sum(lv.width for lv in self.one_hot) + len(self.tail)
 
-    def term_names(self) -> list[str]:
-        names = [n for n, _ in self.numeric]
-        for lv in self.one_hot:
-            names += [f"{lv.field}={lv.levels[i]}" for i in range(lv.width)]
-        return names + [n for n, _ in self.tail]
-
     def as_array(self) -> Column:
         """All features as one array<double>, in layout order."""
         parts = [F.array(*[e.cast("double") for _, e in self.numeric])]

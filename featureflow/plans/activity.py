@@ -21,7 +21,7 @@ from featureflow.functions.windows import HOUR, tumbling
 from featureflow.operators.approx import STATE_DISTINCT_RSD, distinct_estimate
 from featureflow.operators.topk import top_k
 from featureflow.sources.csv import read_csv_stream
-from featureflow.sources.tables import read_table, spread
+from featureflow.sources.tables import read_table
 from featureflow.streaming.runner import BatchLog, append_files, state_partitions
 
 INTERACTION_SCHEMA = StructType(
@@ -53,8 +53,8 @@ JOIN_LATENESS = "5 minutes"
 # How long after posting an interaction still counts as engagement with the post.
 ENGAGEMENT_SPAN = "INTERVAL 1 HOUR"
 TOP_VIDEOS = 10
-# Profile tables up to this many rows are broadcast to the stream's tasks.
-BROADCAST_MAX_ROWS = 2_000_000
+# Parts that each video's interactions are dealt into when they meet their post.
+JOIN_PARTS = 16
 
 
 def read_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,15 +81,6 @@ def keyed_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def broadcast_if_small(static: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a static table for broadcast when a count proves it small.
-
-    The count is one pass over the static side only; above the bound the join stays
-    a shuffle join, so nothing unbounded is shipped to every task.
-    """
-    return F.broadcast(static) if static.count() <= max_rows else static
-
-
 # ---------------------------------------------------------------- profile tables
 
 
@@ -177,17 +168,13 @@ def _in_first_hour(event_time: Column, post_time: Column) -> Column:
 def first_interaction(interactions: DataFrame, posts: DataFrame) -> DataFrame:
     """Each posted video's first interaction within the hour after posting.
 
-    Interactions shrink to distinct (video, time) pairs before the join; adaptive
-    execution splits a hot video's join partition across tasks.
+    Each task reduces the matches of a video to the earliest before they move on; if the
+    posts are too many to broadcast, adaptive execution splits a hot video's join partition.
     """
     p = distinct_posts(posts).select("video_id", "post_time")
-    events = (
-        interactions.where(F.col("event_time").isNotNull() & F.col("video_id").isNotNull())
-        .select("video_id", "event_time")
-        .distinct()
-    )
     matched = (
-        events.join(p, "video_id")
+        interactions.select("video_id", "event_time")
+        .join(p, "video_id")
         .where(_in_first_hour(F.col("event_time"), F.col("post_time")))
         .groupBy("video_id")
         .agg(F.min("event_time").alias("first_event_time"))
@@ -303,12 +290,11 @@ def stream_counts_with_profiles(
 ) -> DataFrame:
     """Hourly counts joined, after counting, to every matching static profile row.
 
-    The join runs inside each micro-batch on the changed counts only; the profile
-    side is broadcast when its row count is under ``BROADCAST_MAX_ROWS``, otherwise
-    joined by shuffle.
+    The join runs inside each micro-batch on the changed counts only; Spark picks its
+    strategy from the size of the profiles.
     """
     counts = hourly_counts(interaction_stream(spark, interactions_folder), lateness)
-    prof = broadcast_if_small(keyed_profiles(profiles).select("profile_user_id", "id", "name", "age", "gender"))
+    prof = keyed_profiles(profiles).select("profile_user_id", "id", "name", "age", "gender")
     joined = counts.join(prof, counts["user_id"] == prof["profile_user_id"]).drop("profile_user_id")
     log = BatchLog(f"{out_dir}/emitted")
     with state_partitions(spark, partitions):
@@ -437,14 +423,17 @@ def interval_join(
     """Interactions paired with their video's post within [post_time, post_time + 1 h].
 
     Both sides are watermarked, and the time range bounds how long each side's rows
-    stay in the join state.
+    stay in the join state. A video's interactions are dealt into JOIN_PARTS parts, each
+    with its own copy of the post, so that no task holds all of a popular video.
     """
-    a = interactions.withWatermark("event_time", lateness).alias("a")
+    part = F.pmod(F.xxhash64("user_id", "event", "event_time"), F.lit(JOIN_PARTS)).cast("int")
+    a = interactions.withWatermark("event_time", lateness).withColumn("part", part).alias("a")
     if not posts_watermarked:
         posts = posts.withWatermark("post_time", lateness)
-    p = posts.alias("p")
+    p = posts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1)))).alias("p")
     cond = (
         (F.col("a.video_id") == F.col("p.video_id"))
+        & (F.col("a.part") == F.col("p.part"))
         & (F.col("a.event_time") >= F.col("p.post_time"))
         & (F.col("a.event_time") <= F.col("p.post_time") + F.expr(ENGAGEMENT_SPAN))
     )
@@ -496,13 +485,11 @@ def engagement(pairs: DataFrame) -> DataFrame:
 
 
 def unmatched_activity_users(spark: SparkSession, tables_dir: str) -> DataFrame:
-    interactions = spread(read_interactions(spark, tables_dir), "user_id")
-    return unmatched_users(interactions, read_profiles(spark, tables_dir))
+    return unmatched_users(read_interactions(spark, tables_dir), read_profiles(spark, tables_dir))
 
 
 def post_to_first_interaction(spark: SparkSession, tables_dir: str) -> DataFrame:
-    interactions = spread(read_interactions(spark, tables_dir), "video_id")
-    return first_interaction(interactions, read_posts(spark, tables_dir))
+    return first_interaction(read_interactions(spark, tables_dir), read_posts(spark, tables_dir))
 
 
 def top_videos_per_hour(spark: SparkSession, tables_dir: str) -> DataFrame:

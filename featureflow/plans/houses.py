@@ -29,7 +29,6 @@ from featureflow.operators.features import (
     bucketize,
     fit_levels,
     fit_ranges,
-    require_levels,
     level_index,
     min_max_long,
     min_max_scaled,
@@ -157,47 +156,14 @@ def category_levels(raw: DataFrame) -> DataFrame:
 def one_hot_positions(raw: DataFrame) -> DataFrame:
     """Per row and categorical field: level index, block width and hot position.
 
-    A dictionary of bounded size is compiled into the plan as literal lookups, so
-    the cells are encoded where they are read, with no join or shuffle. A larger one
-    stays distributed and is joined to the unpivoted cells.
+    Cells are joined to the dictionary of levels, whatever its size.
     """
-    levels = fit_levels(raw, CATEGORICAL_FIELDS)
-    if levels is None:
-        return _one_hot_positions_joined(raw)
-    encoded = [f for f in CATEGORICAL_FIELDS if levels[f].width > 0]
-    cells = [
-        F.struct(
-            levels[f].index_of(f).cast("int").alias("level_index"),
-            F.lit(levels[f].width).cast("int").alias("width"),
-        ).alias(f)
-        for f in encoded
-    ]
-    rows = (
-        raw.select("id", *cells)
-        .unpivot(["id"], encoded, "field", "c")
-        .where(F.col("c.level_index").isNotNull())
-    )
-    return rows.select(
-        "id",
-        "field",
-        "c.level_index",
-        "c.width",
-        F.when(F.col("c.level_index") < F.col("c.width"), F.col("c.level_index")).alias("hot_position"),
-    )
-
-
-def _one_hot_positions_joined(raw: DataFrame) -> DataFrame:
     index = level_index(raw, CATEGORICAL_FIELDS)
     sizes = index.groupBy("field").agg((F.count(F.lit(1)) - 1).cast("int").alias("width"))
     dictionary = index.join(sizes.where(F.col("width") > 0), "field").select(
         "field", "level", "level_index", "width"
     )
-    cells = raw.select(
-        "id",
-        F.explode(
-            F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("level")) for f in CATEGORICAL_FIELDS])
-        ).alias("c"),
-    ).select("id", "c.field", "c.level")
+    cells = raw.select("id", *CATEGORICAL_FIELDS).unpivot(["id"], list(CATEGORICAL_FIELDS), "field", "level")
     joined = cells.where(F.col("level").isNotNull()).join(dictionary, ["field", "level"])
     return joined.select(
         "id",
@@ -306,7 +272,7 @@ def prepare(
     with_levels: bool = False,
 ) -> Prepared:
     """Parse ``raw`` once into a typed table under the shared checkpoint folder."""
-    levels = require_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
+    levels = fit_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
     cols = [
         F.col("id"),
         side_of("id", seed, train_fraction).alias("side"),

@@ -32,12 +32,3 @@ def work_path(spark: SparkSession, *parts: str, fresh: bool = True) -> str:
     if fresh:
         path = f"{path}/{uuid.uuid4().hex}"
     return path
-
-
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write under the shared root."""
-    root = shared_root(spark)
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(f"{root}/featureflow/rdd-checkpoints")
-    return root

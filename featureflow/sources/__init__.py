@@ -1,7 +1,6 @@
 """Readers: parquet tables, header CSV (bounded and streaming), text lines, JDBC."""
 
 from featureflow.sources.csv import (
-    read_csv_batch,
     read_csv_stream,
     read_header_csv,
     read_parquet_stream,
@@ -11,7 +10,6 @@ from featureflow.sources.tables import read_table, table_path
 from featureflow.sources.text import read_lines, read_lines_stream
 
 __all__ = [
-    "read_csv_batch",
     "read_csv_stream",
     "read_header_csv",
     "read_jdbc",

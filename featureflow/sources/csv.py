@@ -31,7 +31,7 @@ def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _csv_options(reader, schema: StructType, timestamp_format: str, multi_line: bool = False):
+def _csv_options(reader, schema: StructType, timestamp_format: str):
     return (
         reader.schema(schema)
         .option("header", True)
@@ -40,7 +40,7 @@ def _csv_options(reader, schema: StructType, timestamp_format: str, multi_line:
         .option("timestampFormat", timestamp_format)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", multi_line)
+        .option("multiLine", True)  # quoted text may hold line breaks
     )
 
 
@@ -67,21 +67,6 @@ def read_csv_stream(
     return df
 
 
-def read_csv_batch(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    *,
-    with_file_name: bool = True,
-    timestamp_format: str = TIMESTAMP_FORMAT,
-) -> DataFrame:
-    """The same parse as :func:`read_csv_stream`, over the files present now."""
-    df = _csv_options(spark.read, schema, timestamp_format).csv(folder)
-    if with_file_name:
-        df = df.withColumn("file_name", F.col("_metadata.file_name"))
-    return df
-
-
 def read_parquet_stream(
     spark: SparkSession,
     folder: str,

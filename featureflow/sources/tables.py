@@ -9,21 +9,6 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition by ``keys`` an input that has fewer partitions than cores.
-
-    A small file is one scan task; spreading it lets every later stage of a heavy
-    job use all cores, and partitioning by the job's own key lets the following
-    aggregation or join reuse that partitioning. A large input already has many
-    partitions and passes through untouched, so no shuffle is added where the data
-    is big. Filters and projections are still pushed below it into the scan.
-    """
-    want = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want, *keys) if keys else df.repartition(want)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read table ``name`` from ``tables_dir``; projections and filters reach the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

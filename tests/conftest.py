@@ -40,7 +40,7 @@ def spark():
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="featureflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="featureflow-ckpt-"))
     yield session
     session.stop()
 

@@ -84,13 +84,15 @@ def test_selected_variant_uses_twenty_fields(spark, raw):
     assert all(p >= worst_in for f, p in scores.items() if f not in {r["feature"] for r in chosen})
 
 
-def test_large_dictionary_path_matches_literal_path(raw):
-    import frames
-
-    literal = frames.rows_of_spark(houses.one_hot_positions(raw))
-    joined = frames.rows_of_spark(houses._one_hot_positions_joined(raw))
-    assert not frames.diff(literal, joined)
-    assert houses.fit_levels(raw, houses.CATEGORICAL_FIELDS, max_levels=10) is None
+def test_one_hot_positions_of_a_field_with_many_levels(spark):
+    # Made-up rows: one field differs in every row, the others have a single level.
+    n = 60_000
+    same = {f: F.lit("x") for f in houses.CATEGORICAL_FIELDS}
+    rows = spark.range(n).select(F.format_string("%05d", "id").alias("id")).withColumns(same)
+    found = houses.one_hot_positions(rows.withColumn("neighborhood", F.col("id")))
+    right = (F.col("level_index") == F.col("id").cast("int")) & (F.col("width") == n - 1)
+    got = found.agg(F.count("*"), F.count_if(right), F.count("hot_position"), F.min("field"), F.max("field")).first()
+    assert tuple(got) == (n, n, n - 1, "neighborhood", "neighborhood")
 
 
 def test_models_without_kept_rows(spark, odd):

@@ -60,6 +60,24 @@ def test_interval_join_bounds_are_inclusive(spark, scratch):
     assert got == [(None, None), (1, "title, with comma"), (2, "title, with comma")]
 
 
+def test_popular_video_pairs_with_every_post_row(spark, scratch):
+    # Made-up input: one video has nearly all interactions, some repeated, and its post came twice.
+    posts, acts = os.path.join(scratch, "posts"), os.path.join(scratch, "acts")
+    write_files(posts, [("p.csv", POST_HEADER, ["7,t,2021-10-01 09:00:00"] * 2 + ["8,u,2021-10-01 09:00:00"])])
+    rows = [f"{i % 50},7,Like,2021-10-01 09:{i % 50:02}:00" for i in range(200)] + ["1,8,Like,2021-10-01 09:30:00"]
+    write_files(acts, [("a.csv", INTERACTION_HEADER, rows)])
+    pairs = activity.stream_interval_join(spark, acts, posts, os.path.join(scratch, "out"), partitions=2)
+    assert {r["video_id"]: r["count"] for r in pairs.groupBy("video_id").count().collect()} == {7: 400, 8: 1}
+
+
+def test_title_with_a_line_break_stays_one_row(spark, scratch):
+    # Made-up posts.
+    posts = os.path.join(scratch, "posts")
+    write_files(posts, [("p.csv", POST_HEADER, ['7,"two\nlines",2021-10-01 09:10:00', "8,one,2021-10-01 09:00:00"])])
+    table = activity.ingest(spark, posts, os.path.join(scratch, "out"), activity.POST_SCHEMA)
+    assert sorted((r["video_id"], r["title"]) for r in table.collect()) == [(7, "two\nlines"), (8, "one")]
+
+
 def _samples(folder, name, rows):
     os.makedirs(folder, exist_ok=True)
     df = pd.DataFrame(rows, columns=["client_id", "ts", "cpu_load", "free_bytes", "total_bytes"])

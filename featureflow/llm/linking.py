@@ -125,13 +125,19 @@ def linked_groups(shared: DataFrame, admits: Admits, verify: Verify) -> DataFram
         .where(admits(F.col("info"), F.col("best")))
         .withColumn("small", F.least(kind, "partner"))
         .withColumn("large", F.greatest(kind, "partner"))
-        .select(*bucket, "id", "info", "component"),
+        .select(*bucket, kind.alias("kind"), "id", "info", "component"),
         bucket,
     ).checkpoint()
-    parts = able.select(*bucket, "component").distinct()
-    parts = parts.join(parts.withColumnRenamed("component", "other"), bucket).where("component < other")
-    one = able.select(*bucket, "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
-    two = able.select(*bucket, F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info"))
+    one = able.where("kind = small").select(*bucket, "component", F.col("id").alias("x"), F.col("info").alias("x_info"))
+    two = able.where("kind = large").select(
+        *bucket, F.col("component").alias("other"), F.col("id").alias("y"), F.col("info").alias("y_info")
+    )
+    parts = (
+        one.select(*bucket, "component")
+        .distinct()
+        .join(two.select(*bucket, "other").distinct(), bucket)
+        .where("component < other or (small < large and component > other)")
+    )
     verified(
         parts.join(one, [*bucket, "component"])
         .join(two, [*bucket, "other"])

@@ -5,24 +5,28 @@ holds, for an n-gram of level k, the items (n-gram, 1) to (n-gram, k); a reader
 after level until one is missing and so reads back the rounded count. The probability of a
 word after another is its pair count, smoothed with the word's own probability.
 
-Counting covers all training texts. The filter goes to every task, so its size is bounded:
-each of its regions takes BITS bits for an item, but never more than its share of
-FILTER_BYTES. Past that point every count still enters; what grows is the chance of a false
-hit, about 2 % per probe before.
-
-Beside the model's score stands a plain one from exact word counts with add-one smoothing.
-Those counts have no bound, so they go to the tasks in tables of TABLE_WORDS words, one pass
-over the texts for each, and the passes' sums are added.
+Counting covers all training texts. The filter takes BITS bits for an item however many there
+are, so the chance of a false hit stays at about 2 % per probe. It is cut into regions by key,
+which hold their words' exact counts too; those give a plain score with add-one smoothing.
+
+Regions go to the tasks in parts of about FILTER_BYTES or TABLE_WORDS words, so neither a task
+nor the driver holds more than one part. Each part takes a pass over the texts. With several,
+a pass returns the levels that its part knows for a text's words and pairs; these are put
+together before smoothing, which needs all counts of a token.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+import xxhash
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from featureflow.llm.words import mixed, window_keys, word_keys
@@ -37,6 +41,8 @@ PRIOR = 1_000.0
 _REGION_CHARS = 1 << 23
 #: Tokens counted or scored together in one task.
 _TOGETHER = 1 << 21
+#: Keys looked up in the filter at a time, to keep what that takes small.
+_PROBED = 1 << 17
 _END = np.array([0x5F3759DF5F3759DF], np.uint64)
 
 
@@ -53,7 +59,10 @@ MEANT = np.concatenate([[0.0], np.sqrt(LEVELS[:-1] * (LEVELS[1:] - 1.0)), [float
 
 
 class Filter(NamedTuple):
-    """A Bloom filter of 64-bit blocks in regions; an item sets five bits of one block."""
+    """A Bloom filter of 64-bit blocks in regions; an item sets five bits of one block.
+
+    Regions of size 0 are not held here, and n-grams of theirs have level 0.
+    """
 
     blocks: np.ndarray
     starts: np.ndarray
@@ -61,18 +70,28 @@ class Filter(NamedTuple):
 
     def level(self, keys: np.ndarray) -> np.ndarray:
         """The level of each n-gram key, 0 if it isn't there."""
-        found = np.zeros(len(keys), np.int64)
-        active = np.arange(len(keys))
-        region = (keys % np.uint64(len(self.sizes))).astype(np.int64)
-        for level in range(1, len(LEVELS) + 1):
-            at, bits = places(keys[active], level, self.sizes[region[active]])
-            active = active[self.blocks[self.starts[region[active]] + at] & bits == bits]
-            if not len(active):
-                break
-            found[active] = level
+        found = np.zeros(len(keys), np.uint8)
+        for first in range(0, len(keys), _PROBED):
+            some = keys[first : first + _PROBED]
+            region = (some % np.uint64(len(self.sizes))).astype(np.int64)
+            active = np.flatnonzero(self.sizes[region])
+            for level in range(1, len(LEVELS) + 1):
+                at, bits = places(some[active], level, self.sizes[region[active]])
+                active = active[self.blocks[self.starts[region[active]] + at] & bits == bits]
+                if not len(active):
+                    break
+                found[first + active] = level
         return found
 
 
+class Part(NamedTuple):
+    """Some regions of the model: their filter, and their words in order with exact counts."""
+
+    filter: Filter
+    words: np.ndarray
+    counts: np.ndarray
+
+
 def places(keys: np.ndarray, level: int | np.ndarray, size: int | np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each item its block among ``size`` blocks and the bits that stand for it."""
     item = mixed(keys + np.asarray(level, np.uint64) * np.uint64(0x9E3779B97F4A7C15))
@@ -83,10 +102,10 @@ def places(keys: np.ndarray, level: int | np.ndarray, size: int | np.ndarray) ->
     return at.astype(np.int64), bits
 
 
-def region_blocks(keys: np.ndarray, counts: np.ndarray, most: int) -> np.ndarray:
-    """The blocks of one region, at most ``most``, holding every key at its count's level."""
+def region_blocks(keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The blocks of one region, holding every key at its count's level."""
     levels = np.searchsorted(LEVELS, counts, side="right")
-    blocks = np.zeros(min(most, int(levels.sum()) * BITS // 64 + 1), np.uint64)
+    blocks = np.zeros(int(levels.sum()) * BITS // 64 + 1, np.uint64)
     for level in range(1, levels.max(initial=0) + 1):
         at, bits = places(keys[levels >= level], level, len(blocks))
         np.bitwise_or.at(blocks, at, bits)
@@ -123,11 +142,10 @@ def _texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
 
 
-def count_ngrams(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
+def count_ngrams(docs: DataFrame) -> DataFrame:
     """One row per region: its filter blocks and the exact counts of its words."""
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     regions = 1 << (chars // _REGION_CHARS).bit_length()
-    most = filter_bytes // 8 // regions
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, texts in _groups(batches):
@@ -148,7 +166,7 @@ def count_ngrams(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame
         return pa.table(
             {
                 "region": rows["region"][:1],
-                "blocks": [region_blocks(keys, counts, most).tobytes()],
+                "blocks": [region_blocks(keys, counts).tobytes()],
                 "words": [keys[words].tobytes()],
                 "counts": [counts[words].astype(np.int64).tobytes()],
                 "n_words": [int(words.sum())],
@@ -165,30 +183,27 @@ def count_ngrams(docs: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame
     )
 
 
-def _loaded(model: DataFrame) -> tuple[Filter, list[tuple[np.ndarray, np.ndarray]]]:
-    """The filter and the tables of exact counts, read region by region."""
-    blocks, tables, table, held = {}, [], [], 0
-    for row in model.select("region", "blocks", "words", "counts").toLocalIterator():
-        blocks[row.region] = np.frombuffer(row.blocks, np.uint64)
-        table.append((np.frombuffer(row.words, np.uint64), np.frombuffer(row.counts, np.int64)))
-        held += len(table[-1][0])
-        if held >= TABLE_WORDS:
-            tables.append(table)
-            table, held = [], 0
-    tables.append(table)
-    regions = 1 << max(blocks, default=0).bit_length()
-    none = np.zeros(1, np.uint64)
-    parts = [blocks.pop(region, none) for region in range(regions)]
-    sizes = np.array([len(p) for p in parts])
-    filled = Filter(np.concatenate(parts), np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
-
-    def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        words = np.concatenate([none[:0], *[w for w, _ in parts]])
-        counts = np.concatenate([np.zeros(0, np.int64), *[c for _, c in parts]])
-        order = np.argsort(words)
-        return words[order], counts[order]
-
-    return filled, [merged(t) for t in tables]
+def _parts(model: DataFrame, regions: int) -> Iterator[Part]:
+    """The model part by part, at least one."""
+    held, n_bytes, n_words = {}, 0, 0
+    for row in model.select("region", "blocks", "words", "counts", "n_words").toLocalIterator():
+        if n_bytes >= FILTER_BYTES or n_words >= TABLE_WORDS:
+            yield _part(held, regions)
+            held, n_bytes, n_words = {}, 0, 0
+        held[row.region] = row
+        n_bytes += len(row.blocks)
+        n_words += row.n_words
+    yield _part(held, regions)
+
+
+def _part(rows: dict[int, Row], regions: int) -> Part:
+    def joined(name: str, kind: type) -> np.ndarray:
+        return np.frombuffer(b"".join(rows[region][name] for region in sorted(rows)), kind)
+
+    sizes = np.array([len(rows[region].blocks) // 8 if region in rows else 0 for region in range(regions)])
+    words = joined("words", np.uint64)
+    order = np.argsort(words)
+    return Part(Filter(joined("blocks", np.uint64), np.cumsum(sizes) - sizes, sizes), words[order], joined("counts", np.int64)[order])
 
 
 def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> DataFrame:
@@ -201,44 +216,67 @@ def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> Data
     """
     context = docs.sparkSession.sparkContext
     model = count_ngrams(docs.where(training))
-    train_words, train_tokens = model.agg(F.sum("n_words"), F.sum("n_tokens")).first()
+    train_words, train_tokens, last = model.agg(F.sum("n_words"), F.sum("n_tokens"), F.max("region")).first()
     total = float((train_tokens or 0) + (train_words or 0) + 1)
-    filled, tables = _loaded(model)
-    shared = context.broadcast(filled)
+    parts = [context.broadcast(part) for part in _parts(model, 1 << (last or 0).bit_length())]
+    alone = len(parts) == 1
+
+    def smoothed(count: np.ndarray, both: np.ndarray) -> np.ndarray:
+        before = np.concatenate([count[-1:], count[:-1]])  # each text begins after an end
+        own = (count + 1) / total
+        return np.log10((np.minimum(both, before) + prior * own) / (before + prior))
 
-    def scored(part: int, table) -> DataFrame:
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            known, counts = table.value
+    def looked_up(number: int, part: Broadcast) -> DataFrame:
+        def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            held, known, counts = part.value
             for ids, texts in _groups(batches):
                 words, pairs, sizes = grams(texts)
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
+                distinct, at = np.unique(pairs, return_inverse=True)
+                both = held.level(distinct)[at]
+                del pairs
                 distinct, at = np.unique(words, return_inverse=True)
                 place = np.minimum(np.searchsorted(known, distinct), max(len(known) - 1, 0))
                 exact = np.where(known[place] == distinct, counts[place], 0) if len(known) else np.zeros(len(distinct))
-                result = [np.log10(exact + 1.0)[at], (exact > 0)[at].astype(np.int64)]
-                if part == 0:
-                    count = MEANT[shared.value.level(distinct)][at]
-                    pair, pair_at = np.unique(pairs, return_inverse=True)
-                    both = MEANT[shared.value.level(pair)][pair_at]
-                    before = np.concatenate([count[-1:], count[:-1]])  # each text begins after an end
-                    own = (count + 1) / total
-                    result.append(np.log10((np.minimum(both, before) + prior * own) / (before + prior)))
+                count = held.level(distinct)[at]
+                found = {
+                    "doc_id": pa.array(ids, pa.int64()),
+                    "n_tokens": pa.array(sizes if number == 0 else 0 * sizes, pa.int64()),
+                    "n_known": pa.array(np.add.reduceat((exact > 0)[at].astype(np.int64), starts)),
+                    "base": pa.array(np.add.reduceat(np.log10(exact + 1.0)[at], starts)),
+                }
+                if alone:
+                    found["score"] = pa.array(np.add.reduceat(smoothed(MEANT[count], MEANT[both]), starts))
                 else:
-                    result.append(np.zeros(len(words)))
-                base, n_known, model_score = [np.add.reduceat(x, starts) for x in result]
-                tokens = sizes if part == 0 else 0 * sizes
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids, pa.int64()), pa.array(tokens, pa.int64()), pa.array(n_known, pa.int64()),
-                     pa.array(base), pa.array(model_score)],
-                    names=["doc_id", "n_tokens", "n_known", "base", "score"],
-                )
-
-        return _texts(docs).mapInArrow(score, "doc_id long, n_tokens long, n_known long, base double, score double")
-
-    parts = [scored(i, context.broadcast(table)) for i, table in enumerate(tables)]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
+                    levels = np.stack([count, both])
+                    found["text_key"] = pa.array([xxhash.xxh3_64_intdigest(t or b"") for t in texts], pa.uint64()).view(pa.int64())
+                    found["levels"] = pa.array(
+                        [zlib.compress(levels[:, i : i + n].tobytes(), 1) for i, n in zip(starts, sizes, strict=True)], pa.binary()
+                    )
+                yield pa.RecordBatch.from_pydict(found)
+
+        last = "score double" if alone else "text_key long, levels binary"
+        return _texts(docs).mapInArrow(look, f"doc_id long, n_tokens long, n_known long, base double, {last}")
+
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for n_tokens, found in zip(batch.column("n_tokens").to_pylist(), batch.column("levels"), strict=True):
+                # Each n-gram has a level in one part only and 0 in the others.
+                levels = np.max([np.frombuffer(zlib.decompress(x.as_py()), np.uint8) for x in found], axis=0)
+                count, both = MEANT[levels].reshape(2, -1)
+                scores.append(float(smoothed(count, both).sum()) * (n_tokens // len(count)))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(scores, pa.float64())], names=[*batch.schema.names[:4], "score"])
+
+    found = reduce(DataFrame.union, [looked_up(i, part) for i, part in enumerate(parts)])
+    if not alone:
+        # Copies of a text under one id have equal levels, so they are scored once and multiplied.
+        found = (
+            found.groupBy("doc_id", "text_key")
+            .agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base")], F.collect_set("levels").alias("levels"))
+            .select("doc_id", "n_tokens", "n_known", "base", "levels")
+            .mapInArrow(put_together, "doc_id long, n_tokens long, n_known long, base double, score double")
+        )
     sums = found.groupBy("doc_id").agg(*[F.sum(c).alias(c) for c in ("n_tokens", "n_known", "base", "score")])
     return sums.select(
         "doc_id",

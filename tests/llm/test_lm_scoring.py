@@ -12,7 +12,7 @@ def test_filter_reads_back_levels():
     rng = np.random.default_rng(1)
     keys = rng.integers(0, 2**63, 40_000).astype(np.uint64)
     counts = np.minimum(rng.zipf(1.5, 40_000), 10**9)
-    parts = [lm_scoring.region_blocks(keys[keys % 4 == r], counts[keys % 4 == r], 10**6) for r in range(4)]
+    parts = [lm_scoring.region_blocks(keys[keys % 4 == r], counts[keys % 4 == r]) for r in range(4)]
     sizes = np.array([len(p) for p in parts])
     filled = lm_scoring.Filter(np.concatenate(parts), np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes)
     level = np.searchsorted(lm_scoring.LEVELS, counts, side="right")
@@ -23,6 +23,7 @@ def test_filter_reads_back_levels():
 
 
 def test_scores_of_documents(spark, tables, monkeypatch):
+    monkeypatch.setattr(lm_scoring, "_REGION_CHARS", 1 << 15)
     monkeypatch.setattr(lm_scoring, "TABLE_WORDS", 500)  # several passes
     rows = lm_scoring.document_scores(spark, f"{tables}/sf0.001").collect()
     docs = pq.read_table(f"{tables}/sf0.001/documents.parquet").to_pylist()
@@ -50,3 +51,27 @@ def test_odd_rows(spark):
     assert all(r.score <= 0 for r in found.values())
     assert lm_scoring.score_texts(docs.limit(0), F.lit(True)).count() == 0
     assert lm_scoring.score_texts(docs, F.lit(False)).count() == 3
+
+
+def test_filter_of_many_parts_scores_as_one(spark, tables, monkeypatch):
+    docs = spark.read.parquet(f"{tables}/sf0.001/documents.parquet").select("doc_id", "text")
+    docs = docs.union(docs.limit(3)).union(docs.limit(3))  # copies under one id
+    monkeypatch.setattr(lm_scoring, "_REGION_CHARS", 1 << 15)
+
+    def scores():
+        return {r.doc_id: r for r in lm_scoring.score_texts(docs, docs.doc_id % 3 > 0).collect()}
+
+    whole = scores()
+    monkeypatch.setattr(lm_scoring, "FILTER_BYTES", 1 << 16)
+    cut = scores()
+    assert whole.keys() == cut.keys()
+    for doc_id, row in whole.items():
+        assert (cut[doc_id].n_tokens, cut[doc_id].n_known) == (row.n_tokens, row.n_known)
+        assert math.isclose(cut[doc_id].score, row.score, rel_tol=1e-9)
+        assert math.isclose(cut[doc_id].base_score, row.base_score, rel_tol=1e-9)
+
+
+def test_filter_grows_with_its_items():
+    keys = np.random.default_rng(2).integers(0, 2**63, 100_000).astype(np.uint64)
+    small, large = (len(lm_scoring.region_blocks(keys[:n], np.ones(n, np.int64))) for n in (10_000, 100_000))
+    assert abs(large / small - 10) < 0.01

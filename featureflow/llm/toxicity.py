@@ -6,12 +6,17 @@ one class happens to hold counts little until it recurs. A text's score is the d
 its two log-likelihoods, normalised by length and turned into a probability by a logistic curve fitted on
 labelled texts that neither model has counted.
 
+A word that enough training texts hold is known by itself, a rarer one by its first letters,
+which join its forms and compounds. Scripts that put no spaces between words are read as
+overlapping pairs of characters, so every character of a run counts.
+
 The models are fitted on at most TRAINING_ROWS labelled texts, which bounds what goes to the
 tasks; every text is scored.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -33,29 +38,70 @@ DISCOUNT = 0.75
 #: likelihood ratio of the second size). Differences in subject or language so don't count.
 LEAST_TIMES, LEAST_RATIO = 3.0, 15.0
 STEM = 4
+#: Words in fewer training texts than this are known by their first STEM letters.
+OWN_TEXTS = 5
 _EDGE = "\n"
 _AROUND = ".,;:!?\"'()[]*#$%&|<>-_"
 
 
-def stems(text: bytes | None) -> np.ndarray:
-    """Keys of the words' first STEM letters, lower case, an edge before them.
+#: Scripts without spaces between words: Thai, Lao, Tibetan, Burmese, Khmer, kana and Han.
+_UNSPACED = "\u0e00-\u0fff\u1000-\u109f\u1780-\u17ff\u3005-\u3007\u3040-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9f\U00020000-\U0003ffff"
+_RUNS = re.compile(f"([{_UNSPACED}]+)")
+
+
+def split_words(text: bytes | None) -> list[str]:
+    """The text's words, lower case and without punctuation around them.
 
-    Punctuation around words doesn't count. Stems join a word's forms and compounds, of which
-    most are too rare to be learned one by one.
+    Of a run in a script without spaces, all pairs of neighbouring characters.
     """
-    words = (text or b"").decode("utf-8", "replace").lower().split()
-    return word_keys([_EDGE, *[w.strip(_AROUND)[:STEM] for w in words]])
+    found = (text or b"").decode("utf-8", "replace").lower()
+    if not _RUNS.search(found):
+        return [w.strip(_AROUND) for w in found.split()]
+    words = []
+    for word in found.split():
+        for i, part in enumerate(_RUNS.split(word)):
+            if i % 2:
+                words += [part[at : at + 2] for at in range(max(len(part) - 1, 1))]
+            elif part:
+                words.append(part.strip(_AROUND))
+    return words
+
+
+def text_keys(text: bytes | None, own: np.ndarray) -> np.ndarray:
+    """Keys of the text's words, an edge before them.
+
+    ``own`` has the sorted keys of words known by themselves; others go by their stem.
+    """
+    words = split_words(text)
+    whole = word_keys([_EDGE, *words])
+    # A mark sets stems apart from whole words that are as short.
+    stems = word_keys([_EDGE, *[_EDGE + w[:STEM] for w in words]])
+    return np.where(_find(own, whole)[1], whole, stems)
+
+
+def own_words(texts: DataFrame) -> np.ndarray:
+    """Sorted keys of the words that at least OWN_TEXTS of the texts hold."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for text in batch.column(0):
+                keys = np.unique(word_keys(split_words(text.as_py())))
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], names=["word"])
+
+    often = texts.select("text").mapInArrow(distinct, "word long").groupBy("word").count().where(F.col("count") >= OWN_TEXTS)
+    return np.sort(often.toPandas()["word"].to_numpy(np.int64).view(np.uint64))
 
 
 class Models(NamedTuple):
     """Probabilities by class (column 0 ordinary, 1 toxic) for sorted keys of words and pairs.
 
-    ``own`` is a word's discounted part and ``before`` its count as the first of a pair. What
+    ``known`` has the words that don't go by their stem. ``own`` is a word's discounted part and ``before`` its count as the first of a pair. What
     discounted words leave to the ``shared`` counts (``rest``) and discounted pairs to the next
     word alone (``left``, by the first word) is taken over both classes, so that an expression
     neither class has much of says nothing.
     """
 
+    known: np.ndarray
     words: np.ndarray
     own: np.ndarray
     before: np.ndarray
@@ -93,11 +139,12 @@ def _find(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def fit_models(texts: DataFrame) -> Models:
     """The two models from (text, label)."""
+    known = own_words(texts)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
-                keys = stems(text.as_py())
+                keys = text_keys(text.as_py(), known)
                 # Each text counts a word once, where it comes first, however often it repeats.
                 word, first = np.unique(keys[1:], return_index=True)
                 n = len(word)
@@ -140,6 +187,7 @@ def fit_models(texts: DataFrame) -> Models:
     frequent = frequent.sort_values("key")
     own = table[["o0", "o1"]].to_numpy(np.float64) / np.maximum(totals, 1)
     return Models(
+        known=known,
         words=table["key"].to_numpy(),
         own=own,
         before=table[["b0", "b1"]].to_numpy(np.float64),
@@ -178,7 +226,7 @@ def toxicity(docs: DataFrame, texts: DataFrame) -> DataFrame:
     @F.pandas_udf("double")
     def margin(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for rows in batches:
-            yield pd.Series([models.value.margin(stems(text)) for text in rows], dtype="float64")
+            yield pd.Series([models.value.margin(text_keys(text, models.value.known)) for text in rows], dtype="float64")
 
     known = texts.where(kept_back).select("label", margin("text").alias("margin")).toPandas()
     slope, offset = fit_curve(known["margin"].to_numpy(np.float64), known["label"].to_numpy(np.float64))

@@ -36,3 +36,30 @@ def test_odd_rows(spark, classify):
     assert len(scores) == 5 and all(0 <= s <= 1 for s in scores)
     assert classify(docs.limit(0), learned).count() == 0
     assert all(0 <= r.score <= 1 for r in classify(docs, learned.limit(0)).collect())
+
+
+def made_texts(spark, words, insults, sep, n=600):
+    """Labelled texts made up for the test; a sixth are toxic, with an insult in the middle."""
+    rng = random.Random(5)
+    rows = []
+    for i in range(n):
+        text = rng.choices(words, k=20)
+        if i % 6 == 0:
+            text.insert(10, rng.choice(insults))
+        rows.append((i, sep.join(text), int(i % 6 == 0)))
+    return spark.createDataFrame(rows, "doc_id long, text string, label int").selectExpr("doc_id", "cast(text as binary) text", "label")
+
+
+def test_runs_without_spaces_are_read_whole(spark):
+    words = ["今天", "天气", "很好", "我们", "去", "公园", "散步", "吃饭", "朋友", "学习"]
+    texts = made_texts(spark, words, ["笨蛋", "白痴"], "")
+    rows = toxicity(texts.select("doc_id", "text"), texts).join(texts.select("doc_id", "label"), "doc_id").collect()
+    assert rank_quality(rows, "label") > 0.95
+
+
+def test_harmless_word_that_begins_like_an_insult(spark):
+    words = ["the", "cat", "idiom", "sat", "on", "mat", "with", "friends", "today", "again"]
+    texts = made_texts(spark, words, ["idiot"], " ").where("label = 0 or not contains(cast(text as string), 'idiom')")
+    docs = spark.createDataFrame([(1, "the cat sat with idiot friends"), (2, "the cat sat with idiom friends")], "doc_id long, text string")
+    score = {r.doc_id: r.score for r in toxicity(docs, texts).collect()}
+    assert score[1] > 0.5 > score[2]

@@ -145,40 +145,47 @@ def fit_models(texts: DataFrame) -> Models:
         for batch in batches:
             for text, label in zip(batch.column(0), batch.column(1).to_pylist(), strict=True):
                 keys = text_keys(text.as_py(), known)
-                # Each text counts a word once, where it comes first, however often it repeats.
-                word, first = np.unique(keys[1:], return_index=True)
-                n = len(word)
+                # Each text counts a pair once and a word once, however often they repeat.
+                pair, at = np.unique(window_keys(keys, 2), return_index=True)
+                word = keys[1:][at]
+                new = np.isin(at, np.unique(keys[1:], return_index=True)[1]).astype(np.int64)
+                n = len(pair)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[first].view(np.int64)), pa.array(word.view(np.int64)),
-                     pa.array(window_keys(keys, 2)[first].view(np.int64)), pa.array(np.full(n, 1 - label)), pa.array(np.full(n, label))],
-                    names=["before", "word", "pair", "n0", "n1"],
+                    [pa.array(keys[at].view(np.int64)), pa.array(word.view(np.int64)), pa.array(pair.view(np.int64)),
+                     pa.array(np.full(n, 1 - label)), pa.array(np.full(n, label)), pa.array(new * (1 - label)), pa.array(new * label)],
+                    names=["before", "word", "pair", "n0", "n1", "w0", "w1"],
                 )
 
-    sums = [F.sum("n0").alias("n0"), F.sum("n1").alias("n1")]
     pairs = (
         texts.select("text", "label")
-        .mapInArrow(count, "before long, word long, pair long, n0 long, n1 long")
+        .mapInArrow(count, "before long, word long, pair long, n0 long, n1 long, w0 long, w1 long")
         .groupBy("before", "word", "pair")
-        .agg(*sums)
+        .agg(*[F.sum(n).alias(n) for n in ("n0", "n1", "w0", "w1")])
         .checkpoint()
     )
-    words = pairs.groupBy("word").agg(*sums, F.count("*").alias("contexts"))
-    totals = np.array(pairs.agg(F.sum("n0"), F.sum("n1")).na.fill(0).first(), np.float64)
+    words = pairs.groupBy("word").agg(F.sum("w0").alias("n0"), F.sum("w1").alias("n1"), F.count("*").alias("contexts"))
+    sums = np.array(pairs.agg(*map(F.sum, ("w0", "w1", "n0", "n1"))).na.fill(0).first(), np.float64)
+    totals, pair_totals = sums[:2], sums[2:]
     shares = totals / max(totals.sum(), 1)
 
-    def surprise(name: str, share: float) -> Column:
-        expected = (F.col("n0") + F.col("n1")) * float(share)
-        return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
+    def telling(shares: np.ndarray) -> tuple[Column, list[Column]]:
+        """Whether a row counts by itself, and its discounted counts, 0 if it doesn't."""
 
-    often = (2 * (surprise("n0", shares[0]) + surprise("n1", shares[1])) >= LEAST_RATIO) & (
-        F.col("n1") >= LEAST_TIMES * float(shares[1]) * (F.col("n0") + F.col("n1"))
-    )
-    kept = [F.when(often, F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for n in ("n0", "n1")]
+        def surprise(name: str, share: float) -> Column:
+            expected = (F.col("n0") + F.col("n1")) * float(share)
+            return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0.0)
+
+        often = (2 * (surprise("n0", shares[0]) + surprise("n1", shares[1])) >= LEAST_RATIO) & (
+            F.col("n1") >= LEAST_TIMES * float(shares[1]) * (F.col("n0") + F.col("n1"))
+        )
+        return often, [F.when(often, F.greatest(F.col(n) - DISCOUNT, F.lit(0.0))).otherwise(0.0) for n in ("n0", "n1")]
+
+    own = [x.alias(f"o{i}") for i, x in enumerate(telling(shares)[1])]
+    often, kept = telling(pair_totals / max(pair_totals.sum(), 1))
     before = pairs.groupBy(F.col("before").alias("word")).agg(
         F.sum("n0").alias("b0"), F.sum("n1").alias("b1"),
         (F.sum("n0") - F.sum(kept[0])).alias("l0"), (F.sum("n1") - F.sum(kept[1])).alias("l1"),
     )
-    own = [x.alias(f"o{i}") for i, x in enumerate(kept)]
     table = words.select("word", "contexts", *own).join(before, "word", "full").na.fill(0).toPandas()
     table["key"] = table["word"].to_numpy(np.int64).view(np.uint64)
     table = table.sort_values("key")

@@ -3,7 +3,8 @@ import random
 import pytest
 
 from featureflow.llm.quality_model import document_quality_scores, quality_scores
-from featureflow.llm.toxicity import document_toxicity, toxicity
+from featureflow.llm.toxicity import document_toxicity, fit_models, text_keys, toxicity
+from featureflow.llm.words import window_keys
 
 
 def rank_quality(rows, label):
@@ -63,3 +64,10 @@ def test_harmless_word_that_begins_like_an_insult(spark):
     docs = spark.createDataFrame([(1, "the cat sat with idiot friends"), (2, "the cat sat with idiom friends")], "doc_id long, text string")
     score = {r.doc_id: r.score for r in toxicity(docs, texts).collect()}
     assert score[1] > 0.5 > score[2]
+
+
+def test_pair_counts_though_its_second_word_came_before(spark):
+    words = ["the", "cat", "sat", "on", "mat", "with", "friends", "again"]
+    texts = made_texts(spark, words, ["rotten today"], " ").selectExpr("cast(concat('today ', cast(text as string)) as binary) text", "label")
+    models = fit_models(texts)
+    assert window_keys(text_keys(b"rotten today", models.known)[1:], 2)[0] in models.pairs

@@ -13,7 +13,7 @@ repeats input. Sinks are exactly-once:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -83,6 +83,31 @@ def append_files(
     return finish(w.start(), bounded=interval is None)
 
 
+def run_batches(
+    stream: DataFrame,
+    keep: Callable[[DataFrame, int], None],
+    checkpoint: str,
+    *,
+    output_mode: str = "append",
+) -> StreamingQuery:
+    """Give every micro-batch that is available to ``keep``, with its number.
+
+    ``keep`` may read a batch several times; it is computed once. After a stop the last batch
+    may come again under its number, with the same rows.
+    """
+
+    def once(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            keep(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(once).outputMode(output_mode)
+    writer = _trigger(writer.option("checkpointLocation", checkpoint), available_now=True, interval=None)
+    return finish(writer.start(), bounded=True)
+
+
 class BatchLog:
     """Every micro-batch's emitted rows, stored under ``batch_id=<b>``.
 

@@ -210,3 +210,32 @@ def user_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def interaction_cleanse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stream_clean_interactions(spark, tables_dir, work_path(spark, "cleanse"))[0]
+
+
+# ---------------------------------------------------------------- reference queries (DuckDB dialect)
+
+USER_SESSIONS_SQL = """
+WITH rows AS (
+  SELECT *, lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS before FROM interactions
+  WHERE user_id IS NOT NULL AND event_time IS NOT NULL),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE before IS NULL OR event_time > before + INTERVAL 30 MINUTE)
+            OVER (PARTITION BY user_id ORDER BY event_time) AS session FROM rows)
+SELECT user_id, min(event_time) AS session_start, max(event_time) AS session_end,
+       count(*) AS interactions, count(DISTINCT video_id) AS videos
+FROM numbered GROUP BY user_id, session
+"""
+
+INTERACTION_CLEANSE_SQL = """
+WITH named AS (
+  SELECT user_id, video_id, event_time, translate(trim(event, ' '),
+         'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS name FROM interactions)
+SELECT DISTINCT user_id, video_id, upper(name[1]) || name[2:] AS event, event_time FROM named
+WHERE name IN ('like', 'comment', 'forward')
+  AND user_id IS NOT NULL AND video_id IS NOT NULL AND event_time IS NOT NULL
+"""
+
+LATEST_DAYS_SQL = """
+SELECT user_id, video_id, event, event_time, file_name, arrival_time FROM interactions
+WHERE floor(epoch(arrival_time) / 86400) > (SELECT floor(epoch(max(arrival_time)) / 86400) - 3 FROM interactions)
+"""

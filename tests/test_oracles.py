@@ -3,6 +3,7 @@
 import pytest
 
 import frames
+from featureflow.plans import alerts, interaction_tables, next_videos, search
 from featureflow.plans import activity, activity_sql, houses, houses_sql, telemetry, telemetry_sql, text, text_sql
 
 CASES = {
@@ -27,6 +28,11 @@ CASES = {
     "word_count": (text.word_count, text_sql.WORD_COUNT_SQL),
     "word_count_per_file": (text.word_count_per_file, text_sql.WORD_COUNT_PER_FILE_SQL),
     "tokenize_lines": (text.tokenize_lines, text_sql.TOKENIZE_LINES_SQL),
+    "text_search_index": (search.text_search_index, search.TEXT_SEARCH_INDEX_SQL),
+    "host_high_cpu_periods": (alerts.host_high_cpu_periods, alerts.HOST_HIGH_CPU_PERIODS_SQL),
+    "next_videos": (next_videos.next_videos, next_videos.NEXT_VIDEOS_SQL),
+    "user_sessions": (interaction_tables.user_sessions, interaction_tables.USER_SESSIONS_SQL),
+    "interaction_cleanse": (interaction_tables.interaction_cleanse, interaction_tables.INTERACTION_CLEANSE_SQL),
     "top_words": (text.top_words, text_sql.TOP_WORDS_SQL),
 }
 

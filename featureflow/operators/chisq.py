@@ -84,16 +84,18 @@ def chi_square_statistics(df: DataFrame, fields: Sequence[str], label: str) -> D
     value of a field and of the label is a category.
     """
     long = df.select(F.col(label).alias("_y"), *fields).unpivot(["_y"], list(fields), "feature", "value")
-    cells = long.groupBy("feature", "value", "_y").agg(F.count(F.lit(1)).alias("o"))
-    row_totals = cells.groupBy("feature", "value").agg(F.sum("o").alias("r"))
-    col_totals = df.groupBy(F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("c"))
-    terms = cells.join(row_totals, ["feature", "value"]).join(col_totals, "_y")
-    # Rows are complete, so every field's cells cover every label.
-    per_field = terms.groupBy("feature").agg(
-        F.sum(F.col("o").cast("double") * F.col("o") / (F.col("r").cast("double") * F.col("c"))).alias("s"),
-        F.sum("o").alias("n"),
-        F.countDistinct("value").alias("n_values"),
-        F.countDistinct("_y").alias("n_labels"),
+    cells = long.groupBy("feature", "value", "_y").agg(F.count(F.lit(1)).cast("double").alias("o"))
+    labels = df.groupBy(F.col(label).alias("_y")).agg(F.count(F.lit(1)).alias("c"))
+    share = F.col("o") / F.col("c")
+    per_value = cells.join(labels, "_y").groupBy("feature", "value").agg(
+        F.sum("o").alias("r"), F.sum(F.col("o") * share).alias("t"), F.sum(share).alias("l")
+    )
+    # Rows are complete, so a label's shares over all values of a field add up to one.
+    per_field = per_value.groupBy("feature").agg(
+        F.sum(F.col("t") / F.col("r")).alias("s"),
+        F.sum("r").alias("n"),
+        F.count(F.lit(1)).alias("n_values"),
+        F.round(F.sum("l")).alias("n_labels"),
     )
     return per_field.select(
         "feature",

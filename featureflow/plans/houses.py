@@ -12,7 +12,6 @@ arithmetic over the kept rows.
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
@@ -71,8 +70,6 @@ PRICE_BAND_WIDTH = 100_000
 DEFAULT_SEED = 42
 TRAIN_FRACTION = 0.7
 
-LOG = logging.getLogger("featureflow.houses")
-
 VARIANTS = (
     "baseline", "numeric", "selected", "scaled", "bucketized", "one_hot", "all_features",
 )
@@ -244,12 +241,11 @@ def _idx(field: str) -> str:
 
 @dataclass
 class Prepared:
-    """Typed house rows written once and read back for every fit and score.
+    """Typed house rows for fits and scores.
 
     Columns: id, side, the label, the 27 integers, the bedroom bucket and, when a
-    level dictionary is given, one level index per categorical field. Parsing (28
-    regular expressions, 52 dictionary lookups) happens once, the written table
-    cuts the lineage, and each later pass reads only the columns it uses.
+    level dictionary is given, one level index per categorical field. Each pass
+    parses only the columns it uses.
     """
 
     table: DataFrame
@@ -270,8 +266,13 @@ def prepare(
     seed: int = DEFAULT_SEED,
     train_fraction: float = TRAIN_FRACTION,
     with_levels: bool = False,
+    stored: bool = False,
 ) -> Prepared:
-    """Parse ``raw`` once into a typed table under the shared checkpoint folder."""
+    """Type the rows of ``raw``.
+
+    ``stored`` writes them under the shared checkpoint folder first, which pays when
+    many fits read all columns.
+    """
     levels = fit_levels(raw, CATEGORICAL_FIELDS) if with_levels else None
     cols = [
         F.col("id"),
@@ -280,10 +281,12 @@ def prepare(
     ]
     if levels:
         cols += [levels[f].index_of(f).alias(_idx(f)) for f in CATEGORICAL_FIELDS]
-    path = work_path(spark, "houses", "prepared")
-    typed_rows = raw.select(*cols)
-    typed_rows.withColumn("bedroom_bucket", bucketize(BEDROOMS, BEDROOM_SPLITS)).write.parquet(path)
-    return Prepared(spark.read.parquet(path), levels)
+    rows = raw.select(*cols).withColumn("bedroom_bucket", bucketize(BEDROOMS, BEDROOM_SPLITS))
+    if stored:
+        path = work_path(spark, "houses", "prepared")
+        rows.write.parquet(path)
+        rows = spark.read.parquet(path)
+    return Prepared(rows, levels)
 
 
 def _bucket_col() -> tuple[str, Column]:
@@ -318,13 +321,6 @@ def _fit_train(kept: DataFrame, layout: regression.Layout, penalty: float = 0.0)
     return regression.solve(moments, penalty)
 
 
-def error_report(kept: DataFrame, layout: regression.Layout, fit: regression.LinearFit) -> dict[str, float]:
-    """Training and held-out RMSE: one scoring pass with a grouped aggregate."""
-    rows = side_errors(_score(kept, layout, fit)).collect()
-    found = {r["side"]: r["rmse"] for r in rows}
-    return {"train_rmse": found.get(TRAIN, float("nan")), "test_rmse": found.get(TEST, float("nan"))}
-
-
 def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regression.Layout, float]:
     """Kept rows, feature layout and penalty of one variant over a prepared table."""
     if variant == "baseline":
@@ -348,17 +344,17 @@ def _variant_rows(prepared: Prepared, variant: str) -> tuple[DataFrame, regressi
     raise ValueError(f"unknown variant {variant}")
 
 
-def predictions_of(prepared: Prepared, variant: str, report: bool = False) -> DataFrame:
+def predictions_of(prepared: Prepared, variant: str, errors_path: str | None = None) -> DataFrame:
     """``id, side, label, prediction`` of one variant, fitted on its training side.
 
-    With ``report`` the training and held-out RMSE are logged as the fit completes.
+    With ``errors_path`` the training and held-out RMSE are written there as a table,
+    ``side, n_rows, rmse``.
     """
     kept, layout, penalty = _variant_rows(prepared, variant)
-    fit = _fit_train(kept, layout, penalty)
-    if report:
-        errors = error_report(kept, layout, fit)
-        LOG.info("house price %s: train RMSE %.4f, held-out RMSE %.4f", variant, errors["train_rmse"], errors["test_rmse"])
-    return _score(kept, layout, fit)
+    predictions = _score(kept, layout, _fit_train(kept, layout, penalty))
+    if errors_path:
+        side_errors(predictions).coalesce(1).write.parquet(errors_path)
+    return predictions
 
 
 def variant_predictions(
@@ -366,20 +362,23 @@ def variant_predictions(
     variant: str,
     seed: int = DEFAULT_SEED,
     train_fraction: float = TRAIN_FRACTION,
-    report: bool = False,
+    errors_path: str | None = None,
 ) -> DataFrame:
     """``id, side, label, prediction`` for one model variant (see module docstring)."""
     spark = raw.sparkSession
     prepared = prepare(spark, raw, seed, train_fraction, with_levels=variant in ("one_hot", "all_features"))
-    return predictions_of(prepared, variant, report)
+    return predictions_of(prepared, variant, errors_path)
 
 
 def house_price_from_csv(
-    spark: SparkSession, csv_path: str, variant: str, seed: int = DEFAULT_SEED
+    spark: SparkSession, csv_path: str, variant: str, errors_path: str, seed: int = DEFAULT_SEED
 ) -> DataFrame:
-    """The full job for one variant: read the header CSV as text, fit, report, score."""
+    """The full job for one variant: read the header CSV as text, fit, report, score.
+
+    The predictions are returned; training and held-out RMSE are a table at ``errors_path``.
+    """
     raw = read_header_csv(spark, csv_path)
-    return variant_predictions(raw, variant, seed, report=True)
+    return variant_predictions(raw, variant, seed, errors_path=errors_path)
 
 
 def side_errors(predictions: DataFrame) -> DataFrame:
@@ -396,7 +395,7 @@ def variant_comparison(raw: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     are submitted as concurrent Spark jobs; the errors of all seven then come from
     one union-and-aggregate pass.
     """
-    prepared = prepare(raw.sparkSession, raw, seed, with_levels=True)
+    prepared = prepare(raw.sparkSession, raw, seed, with_levels=True, stored=True)
 
     def fitted(v: str) -> DataFrame:
         return predictions_of(prepared, v).select(F.lit(v).alias("variant"), "side", "label", "prediction")

@@ -5,7 +5,7 @@ hold it: 'NA' stays text and an empty cell is NULL. Streaming loads watch a stag
 folder and parse each new file with a declared schema; a field that fails to parse
 becomes NULL while the rest of the row survives (PERMISSIVE mode). Declared schemas
 bind by position, not by header name. In staged files an unquoted empty field is
-NULL, a quoted empty field ``""`` is the empty string, and ``\\N`` is NULL too.
+NULL and a quoted empty field ``""`` is the empty string. No text stands for NULL.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 
 # Second-precision local times as staged files carry them, with an optional offset.
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss[.SSSSSS][XXX]"
-# Explicit NULL text; keeps a quoted empty field distinct from a missing one.
-NULL_MARKER = "\\N"
+# Spark reads this text as NULL. It is no character, so no text is lost, and with it a quoted
+# empty field stays distinct from a missing one.
+NULL_MARKER = "\uffff"
 
 
 def read_header_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -40,7 +41,8 @@ def _csv_options(reader, schema: StructType, timestamp_format: str):
         .option("timestampFormat", timestamp_format)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
-        .option("multiLine", True)  # quoted text may hold line breaks
+        # Quoted text may hold line breaks, so a file is read by one task: land many small ones.
+        .option("multiLine", True)
     )
 
 

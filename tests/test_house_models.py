@@ -105,3 +105,16 @@ def test_models_without_kept_rows(spark, odd):
     assert set(cmp) == set(houses.VARIANTS)
     assert cmp["one_hot"]["n_train"] == 0 and cmp["one_hot"]["train_rmse"] is None
     assert cmp["baseline"]["n_train"] > 0
+
+
+@pytest.mark.parametrize("variant", houses.VARIANTS)
+def test_both_errors_are_written(spark, sf001, scratch, variant):
+    """Training and held-out RMSE of every variant, against its own predictions."""
+    raw = houses.read_houses(spark, sf001)
+    raw.coalesce(1).write.option("header", True).csv(f"{scratch}/houses")
+    rows = houses.house_price_from_csv(spark, f"{scratch}/houses", variant, f"{scratch}/errors").collect()
+    errors = {r["side"]: (r["n_rows"], r["rmse"]) for r in spark.read.parquet(f"{scratch}/errors").collect()}
+    assert set(errors) == {"train", "test"}
+    for side, (n_rows, rmse) in errors.items():
+        missed = [(r["label"] - r["prediction"]) ** 2 for r in rows if r["side"] == side]
+        assert n_rows == len(missed) and rmse == pytest.approx((sum(missed) / n_rows) ** 0.5)

@@ -78,6 +78,14 @@ def test_title_with_a_line_break_stays_one_row(spark, scratch):
     assert sorted((r["video_id"], r["title"]) for r in table.collect()) == [(7, "two\nlines"), (8, "one")]
 
 
+def test_no_title_reads_as_null(spark, scratch):
+    # Made-up titles that some loaders take for NULL.
+    posts = os.path.join(scratch, "posts")
+    write_files(posts, [("p.csv", POST_HEADER, ["1,\\N,2021-10-01 09:10:00", '2,"",2021-10-01 09:00:00', "3,,2021-10-01 09:00:00", "4,null,2021-10-01 09:00:00"])])
+    table = activity.ingest(spark, posts, os.path.join(scratch, "out"), activity.POST_SCHEMA)
+    assert {r["video_id"]: r["title"] for r in table.collect()} == {1: "\\N", 2: "", 3: None, 4: "null"}
+
+
 def _samples(folder, name, rows):
     os.makedirs(folder, exist_ok=True)
     df = pd.DataFrame(rows, columns=["client_id", "ts", "cpu_load", "free_bytes", "total_bytes"])

@@ -174,35 +174,53 @@ def word_counts(docs: DataFrame) -> DataFrame:
     return docs.select("doc_id", "source", size.alias("size")).checkpoint()
 
 
+def _by_document(taken: DataFrame, sizes: DataFrame) -> DataFrame:
+    """(doc_id, taken, slots in order, size) of every document in the mix; null ids are one."""
+    found = taken.groupBy(F.col("doc_id").alias("id")).agg(
+        F.sum("length").alias("taken"), F.array_sort(F.collect_set("slot")).alias("slots")
+    )
+    size = sizes.groupBy("doc_id").agg(F.sum("size").alias("size"))
+    return found.join(size, F.col("id").eqNullSafe(F.col("doc_id"))).drop("id")
+
+
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` as often as the mix takes them, columns unchanged.
+    """The rows of ``docs`` as often as the mix takes them, in the order of its schedule.
 
     A document of which the mix takes less than half a copy more counts as the copies below;
-    rows that share a doc_id are repeated alike.
+    rows that share a doc_id, or have none, are repeated alike. Columns stay as they are.
     """
     sizes = word_counts(docs)
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    # The copies of a document stand at even distances among the slots that hold its words.
+    places = F.transform(
+        F.sequence(F.lit(0), times - 1),
+        lambda i: F.get("slots", F.floor(i * F.size("slots") / times).cast("int")),
+    )
     copies = (
-        mix(sizes, source_targets(sizes))
-        .groupBy("doc_id")
-        .agg(F.sum("length").alias("taken"))
-        .join(sizes.groupBy("doc_id").agg(F.sum("size").alias("size")), "doc_id")
-        .select(F.col("doc_id").alias("_id"), F.round(F.col("taken") / F.col("size")).cast("int").alias("_copies"))
-        .where("_copies > 0")
+        _by_document(mix(sizes, source_targets(sizes)), sizes)
+        .where(times > 0)
+        .select(F.col("doc_id").alias("id"), F.explode(places).alias("slot"))
     )
+    rows = docs.select(F.struct("*").alias("row"))  # so that no column's name can clash
     return (
-        docs.join(copies, F.col("doc_id") == F.col("_id"))
-        .withColumn("_copies", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
-        .select(*[docs[f"`{name}`"] for name in docs.columns])
+        rows.join(copies, F.col("row.doc_id").eqNullSafe(F.col("id")))
+        .orderBy("slot", "id")
+        .select("row.*")
     )
 
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
-    """For every document its words, its source's size and target, and the words taken."""
+    """For every document its words, its source's size and target, the words taken, and the
+    first slot of the schedule that holds any (null if none does)."""
     sizes = word_counts(spark.read.parquet(f"{tables}/documents.parquet"))
     targets = source_targets(sizes)
-    taken = mix(sizes, targets).groupBy("doc_id").agg(F.sum("length").alias("taken"))
+    taken = (
+        mix(sizes, targets)
+        .groupBy(F.col("doc_id").alias("id"))
+        .agg(F.sum("length").alias("taken"), F.min("slot").alias("first_slot"))
+    )
     return (
         sizes.join(targets.withColumnRenamed("source", "_source"), F.col("source").eqNullSafe(F.col("_source")))
-        .join(taken, "doc_id", "left")
-        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+        .join(taken, F.col("doc_id").eqNullSafe(F.col("id")), "left")
+        .select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "first_slot")
     )

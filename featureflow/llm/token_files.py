@@ -79,7 +79,8 @@ def unpacked(payload: bytes) -> tuple[int, bytes]:
 def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int = END_ID) -> DataFrame:
     """Writes every document's ids, each closed by ``end_id``, and returns the index.
 
-    ``docs`` has doc_id and text (null: empty). ``folder`` must be new and reachable by all
+    ``docs`` has doc_id and text (null: empty). Rows without a doc_id are left out: nothing
+    could name their record. ``folder`` must be new and reachable by all
     executors. The index (part, file, doc_id, offset, bytes, n_tokens) lies in its subfolder
     ``index``.
     """

@@ -42,6 +42,7 @@ def test_targets_and_taken_words(spark, tmp_path):
     assert target == pytest.approx(by_hand(sizes))
     for s in sizes:
         assert abs(taken[s] - target[s]) <= 1, s
+    assert all((r.first_slot is None) == (r.taken == 0) for r in found)
     again = source_mix(spark, str(tmp_path)).collect()
     assert sorted(map(tuple, again), key=str) == sorted(map(tuple, found), key=str)
 
@@ -60,6 +61,25 @@ def test_every_stretch_holds_the_sources_in_proportion(spark):
             assert abs(stretch.count(s) / 200 - part) < 0.04
 
 
+def test_mixed_documents_follow_the_schedule(spark):
+    docs = made(spark, [(i, "w " * 60, f"s{i * 4 // 2000}", None, None) for i in range(2000)])
+    found = [r.source for r in mixed_documents(docs).collect()]
+    share = {s: found.count(s) / len(found) for s in set(found)}
+    assert len(share) == 4
+    for start in range(0, len(found) - 400, 400):  # every stretch holds all sources in proportion
+        stretch = found[start : start + 400]
+        assert all(abs(stretch.count(s) / 400 - part) < 0.12 for s, part in share.items())
+
+
+def test_clashing_names_and_null_ids(spark):
+    rows = [(i if i < 300 else None, "w " * 40, "a" if i % 2 else "b", i, 1, 2, 3, 4) for i in range(301)]
+    names = "doc_id long, text string, source string, _id long, id int, slot int, row int, _copies int"
+    docs = spark.createDataFrame(rows, names)
+    found = mixed_documents(docs).collect()
+    assert {r.doc_id for r in found} <= {*range(300), None} and None in {r.doc_id for r in found}
+    assert all(tuple(r) in rows for r in found)
+
+
 def test_mixed_documents_keep_their_columns(spark):
     docs = made(spark, [(i, "w " * 40, "a" if i % 2 else "b", None, i) for i in range(400)] + [(1, "w " * 40, "a", "again", 0)])
     found = mixed_documents(docs)

@@ -86,6 +86,9 @@ def test_token_files_round_trip_in_any_order(spark, tmp_path):
         found = token_files.read_token_files(index.orderBy(order, "offset"), folder).collect()
         ids = {r.doc_id: np.frombuffer(r.ids, "<u4").tolist() for r in found}
         assert ids == {3 * i: [*encode(t), 0] for i, t in enumerate(TEXTS)}
+    nameless = docs(spark).where("doc_id < 9").selectExpr("nullif(doc_id, 3) AS doc_id", "text")
+    left = token_files.write_token_files(nameless, f"{tmp_path}/nameless", tokenizer_text(token_files.TOKENIZER))
+    assert sorted(r.doc_id for r in left.collect()) == [0, 6]
     empty = token_files.write_token_files(docs(spark).limit(0), f"{tmp_path}/none", tokenizer_text(token_files.TOKENIZER))
     assert empty.count() == 0
 

@@ -79,7 +79,8 @@ class Encoder:
         return left
 
     def _learn(self, words: set[str]) -> None:
-        new = words - self._ids.keys()
+        known = self._ids
+        new = {word for word in words if word not in known}  # a difference would go through all known
         if len(self._ids) + len(new) > REMEMBERED:
             self._ids = {word: self._ids[word] for word in words - new}
         joined = [word for word in new if word[0] == " " and len(word) > 1 and max(word) < _FIRST_ODD]

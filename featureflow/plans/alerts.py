@@ -1,20 +1,38 @@
-"""Periods in which a host's CPU usage stays high, for alerting.
+"""Alerts on monitored hosts: periods of high CPU usage, and outages.
 
 Readings are put in order within one host and hour, so a host that sends most samples is still
 spread over many tasks. Only the two ends of an hour can belong to a longer period, and these few
 rows are joined per host afterwards.
+
+Outages come from a stream of samples. What is kept of them is the first and last sample of each
+host and stretch of time as long as the limit: no outage fits inside one, so all lie between them.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from featureflow.functions.telemetry import cpu_pct, is_finite
-from featureflow.plans.telemetry import read_samples
+from featureflow.functions.windows import hour_name
+from featureflow.plans.telemetry import SAMPLE_SCHEMA, read_samples
+from featureflow.session import work_path
+from featureflow.sources.tables import read_table_stream
+from featureflow.streaming.parted_table import PartedTable
+from featureflow.streaming.runner import run_batches
 
 HIGH_PCT = 50.0
 LEAST_READINGS = 3
+#: Silence that makes an outage when it lasts longer, in seconds; hosts send every 2 seconds.
+SILENCE = 60
+SIGNS_SCHEMA = StructType(
+    [
+        StructField("client_id", StringType()),
+        StructField("first", TimestampType()),
+        StructField("last", TimestampType()),
+    ]
+)
 
 
 def cpu_readings(samples: DataFrame) -> DataFrame:
@@ -59,7 +77,70 @@ def host_high_cpu_periods(spark: SparkSession, tables_dir: str) -> DataFrame:
     return high_cpu_periods(read_samples(spark, tables_dir))
 
 
-#: Reference query (DuckDB dialect).
+def signs_of_life(samples: DataFrame, silence: int = SILENCE) -> DataFrame:
+    """First and last sample of each host in each stretch of ``silence`` seconds on the clock."""
+    known = samples.where(F.col("client_id").isNotNull() & F.col("ts").isNotNull())
+    stretch = F.floor(F.unix_seconds("ts") / silence).alias("stretch")
+    return known.groupBy("client_id", stretch).agg(F.min("ts").alias("first"), F.max("ts").alias("last")).drop("stretch")
+
+
+def outages(signs: DataFrame, silence: int = SILENCE) -> DataFrame:
+    """``client_id, last_seen, back_at``: silences longer than ``silence`` seconds.
+
+    ``back_at`` is NULL while an outage lasts, seen from the newest sample of any host. ``signs``
+    may hold several rows of a host and stretch, from batches that each brought a part of it.
+    """
+    newest = signs.agg(F.max(F.unix_micros("last"))).first()[0]
+    # In order of their first samples, rows of one stretch may overlap, so the latest sample
+    # so far counts and not that of the row before. Time bounds a host's rows, not its samples.
+    order = Window.partitionBy("client_id").orderBy("first", "last")
+    seen = signs.select(
+        "client_id",
+        F.max("last").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("last_seen"),
+        F.lead("first").over(order).alias("back_at"),
+    )
+    silent = F.coalesce(F.unix_micros("back_at"), F.lit(newest)) - F.unix_micros("last_seen")
+    return seen.where(silent > silence * 1_000_000)
+
+
+def stream_outages(
+    spark: SparkSession,
+    tables_dir: str,
+    out_dir: str,
+    *,
+    silence: int = SILENCE,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Outages over all samples that have landed, those that still last included.
+
+    A late sample may shorten, split or remove an outage that an earlier run reported. A new start
+    with the same ``out_dir`` goes on where the last one stopped; ``silence`` may grow from
+    one run to the next but not shrink, since samples closer than it are not kept apart.
+    """
+    table = PartedTable(spark, f"{out_dir}/signs", SIGNS_SCHEMA, hour_name("first"))
+    samples = read_table_stream(
+        spark, tables_dir, "host_samples", SAMPLE_SCHEMA, max_files_per_trigger=max_files_per_trigger
+    )
+    run_batches(
+        samples,
+        lambda batch, batch_id: table.append(signs_of_life(batch, silence), batch_id),
+        f"{out_dir}/checkpoint",
+    )
+    return outages(table.read(), silence)
+
+
+def host_outages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return stream_outages(spark, tables_dir, work_path(spark, "outages"))
+
+
+#: Reference queries (DuckDB dialect).
+HOST_OUTAGES_SQL = """
+WITH neighbours AS (
+  SELECT client_id, ts AS last_seen, lead(ts) OVER (PARTITION BY client_id ORDER BY ts) AS back_at FROM host_samples)
+SELECT client_id, last_seen, back_at FROM neighbours
+WHERE coalesce(back_at, (SELECT max(ts) FROM host_samples)) > last_seen + INTERVAL 60 SECOND
+"""
+
 HOST_HIGH_CPU_PERIODS_SQL = """
 WITH readings AS (
   SELECT client_id, ts, max(cpu_load) * 100 AS cpu_pct FROM host_samples

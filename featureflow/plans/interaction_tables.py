@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from featureflow.functions.windows import tumbling
+from featureflow.functions.windows import hour_name, tumbling
 from featureflow.plans.activity import COUNT_LATENESS, INTERACTION_SCHEMA
 from featureflow.session import work_path
 from featureflow.sources.tables import read_table_stream
@@ -53,11 +53,6 @@ def landed_interactions(
     )
 
 
-def hour_name(time: str) -> Column:
-    """The hour of a time, counted from 1970, whatever the session's time zone."""
-    return F.floor(F.unix_seconds(time) / 3600).cast("string")
-
-
 def utc_day(time: str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / 86400).cast("int")).cast("string")
 

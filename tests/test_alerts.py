@@ -40,3 +40,26 @@ def test_periods_within_one_hour(spark):
     loads = [0.6, 0.6, 0.6, 0.1, 0.7, 0.7, 0.7, 0.1, 0.1, 0.8, 0.8, 0.8]
     found = periods(spark, [("a", f"4:{m:02}", load) for m, load in enumerate(loads)])
     assert found == [("a", "04:00", "04:02", 3, 60.0), ("a", "04:04", "04:06", 3, 70.0), ("a", "04:09", "04:11", 3, 80.0)]
+
+
+def outage_rows(df):
+    clock = lambda t: t and t.astimezone(UTC).strftime("%H:%M:%S")
+    return sorted((r.client_id, clock(r.last_seen), clock(r.back_at)) for r in df.collect())
+
+
+def test_outages_change_with_late_samples_and_restarts(spark, scratch):
+    def land(*samples):
+        """One more file of made-up (host, 'hour:minute:second') samples."""
+        rows = [(h, dt.datetime.strptime(f"2021-10-01 {t}", "%Y-%m-%d %H:%M:%S").replace(tzinfo=UTC), None, None, None)
+                for h, t in samples]
+        spark.createDataFrame(rows, SAMPLE_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/host_samples.parquet")
+
+    run = lambda: outage_rows(alerts.stream_outages(spark, scratch, f"{scratch}/out", max_files_per_trigger=1))
+    land(("a", "01:00:10"), ("a", "01:01:10"), ("a", "01:02:11"), ("a", "01:10:00"), ("b", "01:09:00"), ("c", "01:08:59"))
+    # Exactly a minute is no outage; c is silent for longer than that.
+    first = [("a", "01:01:10", "01:02:11"), ("a", "01:02:11", "01:10:00"), ("c", "01:08:59", None)]
+    assert run() == first
+    assert run() == first  # nothing new
+    land(("a", "01:01:40"), ("a", "01:05:00"), ("A", "01:10:00"), ("c", "01:12:00"), ("a", "01:10:00"))
+    assert run() == [("A", "01:10:00", None), ("a", "01:02:11", "01:05:00"), ("a", "01:05:00", "01:10:00"),
+                     ("a", "01:10:00", None), ("b", "01:09:00", None), ("c", "01:08:59", "01:12:00")]

@@ -3,7 +3,7 @@
 import pytest
 
 import frames
-from featureflow.plans import alerts, interaction_tables, next_videos, search
+from featureflow.plans import alerts, interaction_tables, next_videos, reach, search, watermarks
 from featureflow.plans import activity, activity_sql, houses, houses_sql, telemetry, telemetry_sql, text, text_sql
 
 CASES = {
@@ -30,6 +30,9 @@ CASES = {
     "tokenize_lines": (text.tokenize_lines, text_sql.TOKENIZE_LINES_SQL),
     "text_search_index": (search.text_search_index, search.TEXT_SEARCH_INDEX_SQL),
     "host_high_cpu_periods": (alerts.host_high_cpu_periods, alerts.HOST_HIGH_CPU_PERIODS_SQL),
+    "host_outages": (alerts.host_outages, alerts.HOST_OUTAGES_SQL),
+    "video_reach_forecast": (reach.video_reach_forecast, reach.VIDEO_REACH_FORECAST_SQL),
+    "watermark_loss_report": (watermarks.watermark_loss_report, watermarks.WATERMARK_LOSS_REPORT_SQL),
     "next_videos": (next_videos.next_videos, next_videos.NEXT_VIDEOS_SQL),
     "user_sessions": (interaction_tables.user_sessions, interaction_tables.USER_SESSIONS_SQL),
     "interaction_cleanse": (interaction_tables.interaction_cleanse, interaction_tables.INTERACTION_CLEANSE_SQL),

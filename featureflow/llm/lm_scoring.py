@@ -24,6 +24,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -143,7 +144,11 @@ def _texts(docs: DataFrame) -> DataFrame:
 
 
 def count_ngrams(docs: DataFrame) -> DataFrame:
-    """One row per region: its filter blocks and the exact counts of its words."""
+    """One row per region: its filter blocks and the exact counts of its words.
+
+    Tasks send their counts as one row for each region and group of texts, which takes half the
+    room of a row for each n-gram.
+    """
     chars = docs.agg(F.sum(F.length("text"))).first()[0] or 0
     regions = 1 << (chars // _REGION_CHARS).bit_length()
 
@@ -152,31 +157,39 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
             words, pairs, _ = grams(texts)
             for order, found in ((1, words), (2, pairs)):
                 keys, counts = np.unique(found, return_counts=True)
+                region = (keys % np.uint64(regions)).astype(np.int32)
+                by_region = np.argsort(region, kind="stable")
+                held, starts = np.unique(region[by_region], return_index=True)
+                ends = [*starts[1:], len(keys)]
+                keys, counts = keys[by_region], counts[by_region].astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array((keys % np.uint64(regions)).astype(np.int32)), pa.array(np.full(len(keys), order, np.int8)),
-                     pa.array(keys.view(np.int64)), pa.array(counts.astype(np.int32))],
-                    names=["region", "order", "gram", "count"],
+                    [pa.array(held), pa.array(np.full(len(held), order, np.int8)),
+                     *[pa.array([x[a:b].tobytes() for a, b in zip(starts, ends, strict=True)]) for x in (keys, counts)]],
+                    names=["region", "order", "grams", "counts"],
                 )
 
+    def added_up(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """Distinct n-grams and their counts, from rows that hold many of each."""
+        found, counts = (b"".join(rows[name].to_pylist()) for name in ("grams", "counts"))
+        keys, at = np.unique(np.frombuffer(found, np.uint64), return_inverse=True)
+        return keys, np.bincount(at, np.frombuffer(counts, np.uint32), len(keys)).astype(np.int64)
+
     def build(rows: pa.Table) -> pa.Table:
-        found = rows.group_by(["order", "gram"]).aggregate([("count", "sum")])
-        keys = found["gram"].to_numpy().view(np.uint64)
-        counts = found["count_sum"].to_numpy()
-        words = found["order"].to_numpy() == 1
+        (words, counts), (pairs, pair_counts) = (added_up(rows.filter(pc.equal(rows["order"], n))) for n in (1, 2))
         return pa.table(
             {
                 "region": rows["region"][:1],
-                "blocks": [region_blocks(keys, counts).tobytes()],
-                "words": [keys[words].tobytes()],
-                "counts": [counts[words].astype(np.int64).tobytes()],
-                "n_words": [int(words.sum())],
-                "n_tokens": [int(counts[words].sum())],
+                "blocks": [region_blocks(np.append(words, pairs), np.append(counts, pair_counts)).tobytes()],
+                "words": [words.tobytes()],
+                "counts": [counts.tobytes()],
+                "n_words": [len(words)],
+                "n_tokens": [int(counts.sum())],
             }
         )
 
     return (
         _texts(docs)
-        .mapInArrow(count, "region int, order tinyint, gram long, count int")
+        .mapInArrow(count, "region int, order tinyint, grams binary, counts binary")
         .groupBy("region")
         .applyInArrow(build, "region int, blocks binary, words binary, counts binary, n_words long, n_tokens long")
         .checkpoint()

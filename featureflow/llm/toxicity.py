@@ -151,15 +151,15 @@ def fit_models(texts: DataFrame) -> Models:
                 new = np.isin(at, np.unique(keys[1:], return_index=True)[1]).astype(np.int64)
                 n = len(pair)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(keys[at].view(np.int64)), pa.array(word.view(np.int64)), pa.array(pair.view(np.int64)),
+                    [pa.array(keys[at].view(np.int64)), pa.array(word.view(np.int64)),
                      pa.array(np.full(n, 1 - label)), pa.array(np.full(n, label)), pa.array(new * (1 - label)), pa.array(new * label)],
-                    names=["before", "word", "pair", "n0", "n1", "w0", "w1"],
+                    names=["before", "word", "n0", "n1", "w0", "w1"],
                 )
 
     pairs = (
         texts.select("text", "label")
-        .mapInArrow(count, "before long, word long, pair long, n0 long, n1 long, w0 long, w1 long")
-        .groupBy("before", "word", "pair")
+        .mapInArrow(count, "before long, word long, n0 long, n1 long, w0 long, w1 long")
+        .groupBy("before", "word")
         .agg(*[F.sum(n).alias(n) for n in ("n0", "n1", "w0", "w1")])
         .checkpoint()
     )
@@ -189,8 +189,9 @@ def fit_models(texts: DataFrame) -> Models:
     table = words.select("word", "contexts", *own).join(before, "word", "full").na.fill(0).toPandas()
     table["key"] = table["word"].to_numpy(np.int64).view(np.uint64)
     table = table.sort_values("key")
-    frequent = pairs.where(often).select("pair", kept[0].alias("n0"), kept[1].alias("n1")).toPandas()
-    frequent["key"] = frequent["pair"].to_numpy(np.int64).view(np.uint64)
+    frequent = pairs.where(often).select("before", "word", kept[0].alias("n0"), kept[1].alias("n1")).toPandas()
+    both = frequent[["before", "word"]].to_numpy(np.int64).view(np.uint64)
+    frequent["key"] = window_keys(both.ravel(), 2)[::2]
     frequent = frequent.sort_values("key")
     own = table[["o0", "o1"]].to_numpy(np.float64) / np.maximum(totals, 1)
     return Models(

@@ -124,7 +124,8 @@ def quality_scores(docs: DataFrame, texts: DataFrame) -> DataFrame:
         model = fit([text for _, text, _ in rows], [label for _, _, label in rows])
         yield pa.RecordBatch.from_arrays([pa.array([model.tobytes()], pa.binary())], names=["model"])
 
-    fitted = texts.select("doc_id", "text", "label").coalesce(1).mapInArrow(train, "model binary").first()
+    # A shuffle, so that many tasks find the labelled texts and only those reach the one that learns.
+    fitted = texts.select("doc_id", "text", "label").repartition(1).mapInArrow(train, "model binary").first()
     weights = np.frombuffer(fitted.model, np.float32) if fitted else fit([], [])
     model = docs.sparkSession.sparkContext.broadcast(weights)
 

@@ -243,10 +243,17 @@ def ingest(
     *,
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Append staged files to an output table, exactly once; return the table."""
-    stream = read_csv_stream(spark, folder, schema, max_files_per_trigger=max_files_per_trigger)
+    """Append staged files to an output table, exactly once; return the table.
+
+    ``file_name`` is the staged file's name. Files merged from several sources name each row's
+    source themselves, in a column that ``schema`` then declares as ``file_name``.
+    """
+    named = "file_name" in schema.fieldNames()
+    stream = read_csv_stream(
+        spark, folder, schema, max_files_per_trigger=max_files_per_trigger, with_file_name=not named
+    )
     append_files(stream, f"{out_dir}/table", f"{out_dir}/checkpoint")
-    return spark.read.parquet(f"{out_dir}/table").select(*schema.fieldNames(), "file_name")
+    return spark.read.parquet(f"{out_dir}/table").select(stream.columns)
 
 
 def stream_hourly_counts(

@@ -3,6 +3,7 @@ import os
 
 import pandas as pd
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from featureflow.plans import activity, telemetry
 from staged import INTERACTION_HEADER, POST_HEADER, write_files
@@ -31,6 +32,16 @@ def test_late_rows_follow_the_lagging_watermark(spark, scratch):
     assert sorted(r["batch_id"] for r in emitted) == [0, 1, 2, 3]
 
 
+def test_merged_files_name_their_sources(spark, scratch):
+    # Made-up events.
+    src = os.path.join(scratch, "in")
+    write_files(src, [("m.csv", INTERACTION_HEADER + ",file_name", ["1,1,Like,2021-10-01 01:00:00,a.csv", "2,1,Like,2021-10-01 01:00:00,b.csv"])])
+    schema = StructType([*activity.INTERACTION_SCHEMA, StructField("file_name", StringType())])
+    table = activity.ingest(spark, src, os.path.join(scratch, "out"), schema)
+    assert table.columns == schema.fieldNames()
+    assert sorted((r["user_id"], r["file_name"]) for r in table.collect()) == [(1, "a.csv"), (2, "b.csv")]
+
+
 def test_restart_resumes_without_double_counting(spark, scratch):
     # Made-up events in order; the second run sees two more files.
     src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")

@@ -268,7 +268,7 @@ def stream_hourly_counts(
     """Run the hourly counts in update mode; the log holds every batch's emissions."""
     counts = hourly_counts(interaction_stream(spark, interactions_folder, max_files_per_trigger), lateness)
     log = BatchLog(f"{out_dir}/emitted")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         log.run(counts, f"{out_dir}/checkpoint", output_mode="update")
     return log
 
@@ -304,7 +304,7 @@ def stream_counts_with_profiles(
     prof = keyed_profiles(profiles).select("profile_user_id", "id", "name", "age", "gender")
     joined = counts.join(prof, counts["user_id"] == prof["profile_user_id"]).drop("profile_user_id")
     log = BatchLog(f"{out_dir}/emitted")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         log.run(joined, f"{out_dir}/checkpoint", output_mode="update")
     return log.latest(spark, joined.schema, [*COUNT_KEYS, "id"]).select(
         "window_start", "window_end", "user_id", "event", "count", "id", "name", "age", "gender"
@@ -342,7 +342,7 @@ def stream_counts_by_gender(
         )
     )
     log = BatchLog(f"{out_dir}/emitted")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         log.run(per_user, f"{out_dir}/checkpoint", output_mode="update")
     counters = log.latest(spark, per_user.schema, ["window_start", "user_id"])
     prof = keyed_profiles(profiles).select("profile_user_id", "gender")
@@ -381,7 +381,7 @@ def stream_video_user_counts(
         )
     )
     log = BatchLog(f"{out_dir}/emitted")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         log.run(per_user, f"{out_dir}/checkpoint", output_mode="update")
     latest = log.latest(spark, per_user.schema, ["window_start", "video_id", "user_id"])
     return latest.groupBy("window_start", "video_id").agg(
@@ -413,7 +413,7 @@ def stream_video_user_estimates(
         .select(F.col("window.start").alias("window_start"), "video_id", "interactions", "users_estimate")
     )
     log = BatchLog(f"{out_dir}/emitted")
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         log.run(agg, f"{out_dir}/checkpoint", output_mode="update")
     return log.latest(spark, agg.schema, ["window_start", "video_id"]).select(
         "window_start", "video_id", "interactions", F.col("users_estimate").cast("bigint")
@@ -476,7 +476,7 @@ def stream_interval_join(
         lateness,
         posts_watermarked=dedupe_posts,
     )
-    with state_partitions(spark, partitions):
+    with state_partitions(spark, partitions, closing_batch=False):
         append_files(pairs, f"{out_dir}/pairs", f"{out_dir}/checkpoint")
     return spark.read.parquet(f"{out_dir}/pairs")
 

@@ -32,6 +32,18 @@ def test_late_rows_follow_the_lagging_watermark(spark, scratch):
     assert sorted(r["batch_id"] for r in emitted) == [0, 1, 2, 3]
 
 
+def _state_files(out):
+    return [os.path.join(d, f) for d, _, files in os.walk(os.path.join(out, "checkpoint", "state")) for f in files]
+
+
+def test_open_groups_are_kept_on_disk(spark, scratch):
+    # Made-up events.
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    write_files(src, [("a.csv", INTERACTION_HEADER, ["1,1,Like,2021-10-01 01:00:00"])])
+    activity.stream_hourly_counts(spark, src, out, partitions=2)
+    assert any(name.endswith(".sst") for name in _state_files(out))
+
+
 def test_merged_files_name_their_sources(spark, scratch):
     # Made-up events.
     src = os.path.join(scratch, "in")

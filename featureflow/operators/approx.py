@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 QUANTILE_ACCURACY = 10_000
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
-# Coarser sketch for per-group streaming state: 4,096 registers instead of 16,384,
-# still within 5% at two standard deviations.
-STATE_DISTINCT_RSD = 0.02
+# Sketch for per-group streaming state: up to 2^12 registers, within 5% at three standard deviations.
+STATE_SKETCH_BITS = 12
 # Items tracked by the frequent-items sketch: error about 2e-4 of all items.
 TOP_K_TRACKED = 65_536
 
@@ -36,6 +35,11 @@ def distinct_estimate(col: Column | str, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
 
 
+def state_distinct_estimate(col: Column | str) -> Column:
+    """Distinct count from a sketch that grows with its group, for state that holds many small ones."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, STATE_SKETCH_BITS))
+
+
 def frequent_items(col: str, k: int, tracked: int = TOP_K_TRACKED) -> Column:
     """array<struct<item, count>> of the ``k`` most frequent values (sketched)."""
     return F.expr(f"approx_top_k(`{col}`, {int(k)}, {int(tracked)})")

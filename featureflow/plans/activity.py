@@ -18,7 +18,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Tim
 
 from featureflow.functions.parsing import lenient_int
 from featureflow.functions.windows import HOUR, tumbling
-from featureflow.operators.approx import STATE_DISTINCT_RSD, distinct_estimate
+from featureflow.operators.approx import state_distinct_estimate
 from featureflow.operators.topk import top_k
 from featureflow.sources.csv import read_csv_stream
 from featureflow.sources.tables import read_table
@@ -408,7 +408,7 @@ def stream_video_user_estimates(
         .groupBy(tumbling("event_time", HOUR).alias("window"), "video_id")
         .agg(
             F.count(F.lit(1)).alias("interactions"),
-            distinct_estimate("user_id", STATE_DISTINCT_RSD).alias("users_estimate"),
+            state_distinct_estimate("user_id").alias("users_estimate"),
         )
         .select(F.col("window.start").alias("window_start"), "video_id", "interactions", "users_estimate")
     )

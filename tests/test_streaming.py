@@ -44,6 +44,19 @@ def test_open_groups_are_kept_on_disk(spark, scratch):
     assert any(name.endswith(".sst") for name in _state_files(out))
 
 
+def test_user_estimates_keep_little_state_for_small_groups(spark, scratch):
+    # Made-up events: 4,000 videos with one or two users each, and one video with 3,000.
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    rows = [f"{(v * 7919 + u * 104729) % 1000003},{v},Like,2021-10-01 01:00:00" for v in range(4000) for u in range(1 + v % 2)]
+    rows += [f"{u},9999,Like,2021-10-01 01:00:00" for u in range(3000)] + [",5000,Like,2021-10-01 01:00:00"]
+    write_files(src, [("a.csv", INTERACTION_HEADER, rows)])
+    found = activity.stream_video_user_estimates(spark, src, out, partitions=2).collect()
+    users = {r["video_id"]: r["users_estimate"] for r in found}
+    assert abs(users.pop(9999) - 3000) <= 150 and users.pop(5000) == 0
+    assert users == {v: 1 + v % 2 for v in range(4000)}
+    assert sum(map(os.path.getsize, _state_files(out))) < 4000 * 200
+
+
 def test_merged_files_name_their_sources(spark, scratch):
     # Made-up events.
     src = os.path.join(scratch, "in")

@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+from featureflow.llm import similarity_join
 from featureflow.llm.similarity_join import drop_similar_documents, similar_documents
 
 SCHEMA = "doc_id long, text string, item string, size string, key int"
@@ -58,3 +59,10 @@ def test_one_document_of_each_group_stays(spark):
     groups = by_hand(made())
     assert {r.doc_id for r in kept.collect()} == {d for d, (_, c) in groups.items() if d == c}
     assert drop_similar_documents(docs.limit(0)).count() == 0
+
+
+def test_sizes_fall_into_few_classes():
+    sizes = range(1, 5000)
+    classes = [similarity_join._size_class(size) for size in sizes]
+    assert all(low <= size <= low + low // 64 for size, low in zip(sizes, classes))
+    assert len({low for size, low in zip(sizes, classes) if 800 <= size < 1000}) <= 25

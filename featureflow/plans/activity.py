@@ -53,8 +53,8 @@ JOIN_LATENESS = "5 minutes"
 # How long after posting an interaction still counts as engagement with the post.
 ENGAGEMENT_SPAN = "INTERVAL 1 HOUR"
 TOP_VIDEOS = 10
-# Parts that each video's interactions are dealt into when they meet their post.
-JOIN_PARTS = 16
+# Parts that a video's interactions of one hour are dealt into when they meet their post.
+JOIN_PARTS = 4
 
 
 def read_interactions(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -420,6 +420,11 @@ def stream_video_user_estimates(
     )
 
 
+def _hour_number(time: str) -> Column:
+    """Hours from the epoch to the one that ``time`` is in."""
+    return F.floor(F.unix_seconds(time) / 3600)
+
+
 def interval_join(
     interactions: DataFrame,
     posts: DataFrame,
@@ -430,16 +435,21 @@ def interval_join(
     """Interactions paired with their video's post within [post_time, post_time + 1 h].
 
     Both sides are watermarked, and the time range bounds how long each side's rows
-    stay in the join state. A video's interactions are dealt into JOIN_PARTS parts, each
-    with its own copy of the post, so that no task holds all of a popular video.
+    stay in the join state. A post meets only its video's interactions of the hour it was
+    posted in and of the next one. Those of an hour are dealt into JOIN_PARTS parts, each with
+    its own copy of the post, so that no task holds all of a popular video.
     """
     part = F.pmod(F.xxhash64("user_id", "event", "event_time"), F.lit(JOIN_PARTS)).cast("int")
-    a = interactions.withWatermark("event_time", lateness).withColumn("part", part).alias("a")
+    a = interactions.withWatermark("event_time", lateness)
+    a = a.withColumn("hour", _hour_number("event_time")).withColumn("part", part).alias("a")
     if not posts_watermarked:
         posts = posts.withWatermark("post_time", lateness)
-    p = posts.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1)))).alias("p")
+    posted = _hour_number("post_time")
+    p = posts.withColumn("hour", F.explode(F.sequence(posted, posted + 1)))
+    p = p.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(JOIN_PARTS - 1)))).alias("p")
     cond = (
         (F.col("a.video_id") == F.col("p.video_id"))
+        & (F.col("a.hour") == F.col("p.hour"))
         & (F.col("a.part") == F.col("p.part"))
         & (F.col("a.event_time") >= F.col("p.post_time"))
         & (F.col("a.event_time") <= F.col("p.post_time") + F.expr(ENGAGEMENT_SPAN))

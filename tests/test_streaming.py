@@ -106,6 +106,15 @@ def test_popular_video_pairs_with_every_post_row(spark, scratch):
     assert {r["video_id"]: r["count"] for r in pairs.groupBy("video_id").count().collect()} == {7: 400, 8: 1}
 
 
+def test_a_post_meets_only_interactions_of_near_hours(spark, capsys):
+    # Made-up rows.
+    acts = spark.createDataFrame([(1, 7, "Like", dt.datetime(2021, 10, 1, 9))], activity.INTERACTION_SCHEMA)
+    posts = spark.createDataFrame([(7, "t", dt.datetime(2021, 10, 1, 9))], activity.POST_SCHEMA)
+    activity.interval_join(acts, posts).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [" in line]
+    assert joins and all("hour#" in line for line in joins)
+
+
 def test_title_with_a_line_break_stays_one_row(spark, scratch):
     # Made-up posts.
     posts = os.path.join(scratch, "posts")

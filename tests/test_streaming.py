@@ -106,6 +106,18 @@ def test_popular_video_pairs_with_every_post_row(spark, scratch):
     assert {r["video_id"]: r["count"] for r in pairs.groupBy("video_id").count().collect()} == {7: 400, 8: 1}
 
 
+def test_join_resumes_over_the_turn_of_an_hour(spark, scratch):
+    # Made-up input: the post and its later interactions arrive in different runs.
+    posts, acts, out = (os.path.join(scratch, name) for name in ("posts", "acts", "out"))
+    write_files(posts, [("p.csv", POST_HEADER, ["7,t,2021-10-01 09:50:00"])])
+    write_files(acts, [("a.csv", INTERACTION_HEADER, ["1,7,Like,2021-10-01 09:55:00", "2,7,Like,2021-10-01 09:49:59"])])
+    activity.stream_interval_join(spark, acts, posts, out, partitions=2)
+    write_files(acts, [("b.csv", INTERACTION_HEADER, ["3,7,Like,2021-10-01 10:50:00", "4,7,Like,2021-10-01 10:50:01"])])
+    pairs = activity.stream_interval_join(spark, acts, posts, out, partitions=2)
+    assert sorted(r["user_id"] for r in pairs.collect()) == [1, 3]
+    assert not any("left-key" in name for name in _state_files(out))  # one store, not four
+
+
 def test_a_post_meets_only_interactions_of_near_hours(spark, capsys):
     # Made-up rows.
     acts = spark.createDataFrame([(1, 7, "Like", dt.datetime(2021, 10, 1, 9))], activity.INTERACTION_SCHEMA)

@@ -127,6 +127,16 @@ def test_a_post_meets_only_interactions_of_near_hours(spark, capsys):
     assert joins and all("hour#" in line for line in joins)
 
 
+def test_counts_of_one_batch_are_read_as_they_are(spark, scratch, capsys):
+    # Made-up events.
+    src, out = os.path.join(scratch, "in"), os.path.join(scratch, "out")
+    write_files(src, [("a.csv", INTERACTION_HEADER, ["1,1,Like,2021-10-01 01:00:00"] * 2)])
+    log = activity.stream_hourly_counts(spark, src, out, partitions=2)
+    activity.final_hourly_counts(spark, log).explain()
+    assert "Aggregate" not in capsys.readouterr().out
+    assert _counts(spark, log) == [("01:00", 1, "Like", 2)]
+
+
 def test_title_with_a_line_break_stays_one_row(spark, scratch):
     # Made-up posts.
     posts = os.path.join(scratch, "posts")

@@ -20,6 +20,7 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from functools import reduce
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -40,8 +41,9 @@ PRIOR = 1_000.0
 
 #: Texts of about so many characters fill one region of the filter.
 _REGION_CHARS = 1 << 23
-#: Tokens counted or scored together in one task.
-_TOGETHER = 1 << 21
+#: Tokens counted together in one task, where repeated n-grams become one, and tokens scored
+#: together, beside a part of the model.
+_COUNTED, _SCORED = 1 << 21, 1 << 18
 #: Keys looked up in the filter at a time, to keep what that takes small.
 _PROBED = 1 << 17
 _END = np.array([0x5F3759DF5F3759DF], np.uint64)
@@ -124,15 +126,15 @@ def grams(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
     return words, pairs, np.array([len(k) for k in keys])
 
 
-def _groups(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list, list[bytes | None]]]:
-    """The rows of (doc_id, text), so many at a time that they hold some million tokens."""
+def _groups(batches: Iterator[pa.RecordBatch], tokens: int) -> Iterator[tuple[list, list[bytes | None]]]:
+    """The rows of (doc_id, text), so many at a time that they hold about so many ``tokens``."""
     ids, texts, size = [], [], 0
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1), strict=True):
             ids.append(doc_id.as_py())
             texts.append(text.as_py())
             size += len(texts[-1] or b"")
-            if size >= 6 * _TOGETHER:
+            if size >= 6 * tokens:
                 yield ids, texts
                 ids, texts, size = [], [], 0
     if ids:
@@ -153,7 +155,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     regions = 1 << (chars // _REGION_CHARS).bit_length()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, texts in _groups(batches):
+        for _, texts in _groups(batches, _COUNTED):
             words, pairs, _ = grams(texts)
             for order, found in ((1, words), (2, pairs)):
                 keys, counts = np.unique(found, return_counts=True)
@@ -198,25 +200,39 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 
 def _parts(model: DataFrame, regions: int) -> Iterator[Part]:
     """The model part by part, at least one."""
-    held, n_bytes, n_words = {}, 0, 0
-    for row in model.select("region", "blocks", "words", "counts", "n_words").toLocalIterator():
+    parts, n_bytes, n_words = [[]], 0, 0
+    for row in model.select("region", F.length("blocks").alias("n_bytes"), "n_words").collect():
         if n_bytes >= FILTER_BYTES or n_words >= TABLE_WORDS:
-            yield _part(held, regions)
-            held, n_bytes, n_words = {}, 0, 0
-        held[row.region] = row
-        n_bytes += len(row.blocks)
+            parts.append([])
+            n_bytes, n_words = 0, 0
+        parts[-1].append(row)
+        n_bytes += row.n_bytes
         n_words += row.n_words
-    yield _part(held, regions)
+    rows = model.select("region", "blocks", "words", "counts", "n_words").toLocalIterator()
+    for held in parts:
+        yield _part(held, rows, regions)
 
 
-def _part(rows: dict[int, Row], regions: int) -> Part:
-    def joined(name: str, kind: type) -> np.ndarray:
-        return np.frombuffer(b"".join(rows[region][name] for region in sorted(rows)), kind)
+def _part(held: list[Row], rows: Iterator[Row], regions: int) -> Part:
+    """The part whose regions ``held`` describes, from the next ``rows``.
 
-    sizes = np.array([len(rows[region].blocks) // 8 if region in rows else 0 for region in range(regions)])
-    words = joined("words", np.uint64)
+    Each region goes straight to its place, so that only one is there twice.
+    """
+    sizes = np.zeros(regions, np.int64)
+    for row in held:
+        sizes[row.region] = row.n_bytes // 8
+    starts = np.cumsum(sizes) - sizes
+    blocks = np.empty(sizes.sum(), np.uint64)
+    n_words = sum(row.n_words for row in held)
+    words, counts, at = np.empty(n_words, np.uint64), np.empty(n_words, np.int64), 0
+    for row in islice(rows, len(held)):
+        start, end = starts[row.region], at + row.n_words
+        blocks[start : start + sizes[row.region]] = np.frombuffer(row.blocks, np.uint64)
+        words[at:end] = np.frombuffer(row.words, np.uint64)
+        counts[at:end] = np.frombuffer(row.counts, np.int64)
+        at = end
     order = np.argsort(words)
-    return Part(Filter(joined("blocks", np.uint64), np.cumsum(sizes) - sizes, sizes), words[order], joined("counts", np.int64)[order])
+    return Part(Filter(blocks, starts, sizes), words[order], counts[order])
 
 
 def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> DataFrame:
@@ -231,7 +247,8 @@ def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> Data
     model = count_ngrams(docs.where(training))
     train_words, train_tokens, last = model.agg(F.sum("n_words"), F.sum("n_tokens"), F.max("region")).first()
     total = float((train_tokens or 0) + (train_words or 0) + 1)
-    parts = [context.broadcast(part) for part in _parts(model, 1 << (last or 0).bit_length())]
+    # Nothing here keeps a part that was sent while the next one is read.
+    parts = list(map(context.broadcast, _parts(model, 1 << (last or 0).bit_length())))
     alone = len(parts) == 1
 
     def smoothed(count: np.ndarray, both: np.ndarray) -> np.ndarray:
@@ -242,7 +259,7 @@ def score_texts(docs: DataFrame, training: Column, prior: float = PRIOR) -> Data
     def looked_up(number: int, part: Broadcast) -> DataFrame:
         def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             held, known, counts = part.value
-            for ids, texts in _groups(batches):
+            for ids, texts in _groups(batches, _SCORED):
                 words, pairs, sizes = grams(texts)
                 starts = np.concatenate([[0], np.cumsum(sizes)[:-1]])
                 distinct, at = np.unique(pairs, return_inverse=True)

@@ -1,4 +1,5 @@
 import math
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -75,3 +76,17 @@ def test_filter_grows_with_its_items():
     keys = np.random.default_rng(2).integers(0, 2**63, 100_000).astype(np.uint64)
     small, large = (len(lm_scoring.region_blocks(keys[:n], np.ones(n, np.int64))) for n in (10_000, 100_000))
     assert abs(large / small - 10) < 0.01
+
+
+def test_part_is_held_once_while_it_is_read(spark):
+    region = 1 << 20
+    model = spark.range(16).selectExpr(
+        "cast(id as int) region", f"cast(repeat('block of', {region // 8}) as binary) blocks",
+        "cast('a word..' as binary) words", "cast('a count.' as binary) counts", "1L n_words",
+    )
+    tracemalloc.start()
+    (part,) = lm_scoring._parts(model, 16)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert part.filter.blocks.nbytes == 16 * region and len(part.words) == 16
+    assert most < 1.6 * 16 * region

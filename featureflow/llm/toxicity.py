@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from featureflow.llm.labelled import labelled_texts
 from featureflow.llm.words import window_keys, word_keys
+from featureflow.session import stored
 
 TRAINING_ROWS = 20_000
 #: One in so many training texts is kept for the logistic curve.
@@ -156,12 +157,11 @@ def fit_models(texts: DataFrame) -> Models:
                     names=["before", "word", "n0", "n1", "w0", "w1"],
                 )
 
-    pairs = (
+    pairs = stored(
         texts.select("text", "label")
         .mapInArrow(count, "before long, word long, n0 long, n1 long, w0 long, w1 long")
         .groupBy("before", "word")
         .agg(*[F.sum(n).alias(n) for n in ("n0", "n1", "w0", "w1")])
-        .checkpoint()
     )
     words = pairs.groupBy("word").agg(F.sum("w0").alias("n0"), F.sum("w1").alias("n1"), F.count("*").alias("contexts"))
     sums = np.array(pairs.agg(*map(F.sum, ("w0", "w1", "n0", "n1"))).na.fill(0).first(), np.float64)
@@ -227,7 +227,7 @@ def toxicity(docs: DataFrame, texts: DataFrame) -> DataFrame:
     The score is between 0 and 1. Null and empty texts have no words, so a margin of 0.
     """
     kept_back = F.pmod(F.xxhash64("doc_id", F.lit("curve")), F.lit(CALIBRATION)) == 0
-    texts = texts.checkpoint()
+    texts = stored(texts)
     context = docs.sparkSession.sparkContext
     models = context.broadcast(fit_models(texts.where(~kept_back)))
 

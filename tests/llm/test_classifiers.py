@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 
@@ -71,3 +72,15 @@ def test_pair_counts_though_its_second_word_came_before(spark):
     texts = made_texts(spark, words, ["rotten today"], " ").selectExpr("cast(concat('today ', cast(text as string)) as binary) text", "label")
     models = fit_models(texts)
     assert window_keys(text_keys(b"rotten today", models.known)[1:], 2)[0] in models.pairs
+
+
+def test_counted_pairs_take_little_disk(spark):
+    texts = made_texts(spark, [f"w{i}" for i in range(5_000)], ["vile scum"], " ", 3_000)
+
+    def used():
+        files = Path(spark.conf.get("spark.checkpoint.dir").removeprefix("file:")).rglob("*")
+        return sum(f.stat().st_size for f in files if f.is_file())
+
+    before = used()
+    fit_models(texts)
+    assert used() - before < 600_000  # two keys of 8 bytes and four small counts for each pair
